@@ -61,7 +61,10 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``no_text``, the first that applies. Existing columns pass through.
     """
     value = F.col(value_col)
-    with_doc = df.withColumn("_doc", parse_wrapped(value))
+    # The parse is produced by a generator so that it runs once per row: a
+    # plain projection would be copied into every pushed-down filter on the
+    # decoded fields.
+    with_doc = df.select("*", F.explode(F.array(parse_wrapped(value))).alias("_doc"))
     doc = F.col("_doc")
     id_field = _doc_field(doc, "id")
     text_field = _doc_field(doc, "text")
