@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.messages import decode_messages
+from postflow.functions.messages import decode_messages, is_json_object, parse_wrapped
 from postflow.functions.timefmt import parse_created
 from postflow.schemas import POST_FIELDS
 
@@ -108,8 +108,6 @@ def oversize_messages(messages: DataFrame, min_bytes: int = 4096) -> DataFrame:
 
 def unknown_fields(messages: DataFrame, known=POST_FIELDS) -> DataFrame:
     """Top-level JSON fields beyond the known post fields, with message counts."""
-    from postflow.functions.messages import parse_wrapped, is_json_object
-
     doc = parse_wrapped(F.col("value"))
     objects = messages.select(F.col("value"), doc.alias("_doc")).where(
         is_json_object(F.col("value"), F.col("_doc"))

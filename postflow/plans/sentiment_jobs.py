@@ -20,7 +20,9 @@ from postflow.operators.sentiment import label, mixed_polarity
 from postflow.operators.stopwords import remove_stop_tokens_expr
 from postflow.plans.language_jobs import language_model
 from postflow.sinks import tables as table_sink
+from postflow.sinks.incremental import FileIncrementalTable
 from postflow.sources import tables
+from postflow.sources.archive import run_file_number
 from postflow.sources.lexicons import load_word_lists
 from postflow.workspace import fresh_dir
 
@@ -184,3 +186,54 @@ def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
     )
+
+
+def batch_layer_run(
+    spark: SparkSession,
+    archive: DataFrame,
+    lists,
+    model,
+    state_root: str,
+    max_files: int | None = None,
+) -> int:
+    """One incremental run: label the archive files not processed before.
+
+    Takes at most ``max_files`` pending files (oldest run first), writes their
+    labelled rows, then records them as done. Returns the number of files.
+    """
+    table = FileIncrementalTable(spark, state_root)
+    pending = table.pending_files(archive).withColumn("_run", run_file_number(F.col("run_file")))
+    pending = pending.orderBy("_run", "run_file")
+    if max_files:
+        pending = pending.limit(max_files)
+    files = [r.run_file for r in pending.select("run_file").collect()]
+    if not files:
+        return 0
+    chosen = spark.createDataFrame([(f,) for f in files], "run_file string")
+    lines = archive.join(F.broadcast(chosen), "run_file", "left_semi")
+    rows = pipeline.label_archive(lines, lists, model, keep=("run_file",))
+    table.write_rows(rows)
+    table.record_done(files)
+    return len(files)
+
+
+def batch_layer_incremental(
+    spark: SparkSession, data_dir: str, state_root: str | None = None, runs: int = 3
+) -> DataFrame:
+    """Label the archive file by file over several runs and return the table.
+
+    The archive's files are split over ``runs`` runs (oldest first); a final
+    run finds nothing new and adds nothing. Lists are validated up front.
+    """
+    root = state_root or fresh_dir(spark, "sentiment-incremental")
+    lists = word_lists(spark, data_dir)
+    model = language_model(spark, data_dir)
+    archive = tables.archive_lines(spark, data_dir).select("value", "run_file")
+    n_files = archive.select(F.count_distinct("run_file")).first()[0]
+    per_run = max(1, -(-n_files // runs))
+    while batch_layer_run(spark, archive, lists, model, root, per_run):
+        pass
+    table = FileIncrementalTable(spark, root).read()
+    if table is None:
+        return spark.createDataFrame([], "id bigint, text string, sentiment string")
+    return table.select("id", "text", "sentiment")
