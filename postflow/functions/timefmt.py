@@ -63,3 +63,11 @@ def parse_created(created: Column) -> Column:
         fits,
         F.try_to_timestamp(F.substring(created, 5, 64), F.lit("MMM dd HHmmss zzz yyyy")),
     )
+
+
+def created_ts_sql(created: str) -> str:
+    """DuckDB expression reading a creation-time text as a UTC instant, for tests."""
+    return (
+        f"CASE WHEN regexp_full_match({created}, '{CREATED_PATTERN[1:-1]}') "
+        f"THEN try_strptime(substr({created}, 5), '%b %d %H%M%S UTC %Y') END"
+    )

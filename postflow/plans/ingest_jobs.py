@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import sanitize_text
-from postflow.functions.timefmt import format_created, parse_created
+from postflow.functions.timefmt import created_ts_sql, format_created, parse_created
 from postflow.sinks import messages as message_sink
 from postflow.sources import tables
 from postflow.sources.topic import folder_batch
@@ -49,3 +49,14 @@ def parse_created_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.stored_summaries(spark, data_dir).select(
         "_id", parse_created(F.col("created")).alias("created_ts")
     )
+
+
+# DuckDB reference statements, for tests.
+NORMALIZE_STATUSES_SQL = """
+SELECT id, replace(replace(text, chr(10), ' '), ':', '') AS text,
+       strftime(created_at AT TIME ZONE 'UTC', '%a %b %d %H%M%S UTC %Y') AS created,
+       user_name, location
+FROM feed_statuses"""
+
+PARSE_CREATED_TIME_SQL = f"""
+SELECT _id, ({created_ts_sql('created')}) AT TIME ZONE 'UTC' AS created_ts FROM stored_summaries"""
