@@ -100,25 +100,28 @@ def parse_json_document(value: Column) -> Column:
 
 
 # The valid-message rule stated in DuckDB SQL, as an independent reference
-# for tests. It reads a relation ``src`` with a ``value`` column and adds the
-# post fields and ``reason`` (null for valid messages).
-DECODED_MESSAGES_SQL = """
-SELECT src.*,
+# for tests: a statement over relation ``source`` (with a ``value`` column)
+# adding the post fields and ``reason`` (null for valid messages).
+def decoded_messages_sql(source: str) -> str:
+    v = f"{source}.value"
+    return f"""
+SELECT {source}.*,
   CASE
-    WHEN src.value IS NULL OR src.value = '' THEN 'empty'
-    WHEN NOT json_valid(src.value) THEN 'bad_json'
-    WHEN json_type(src.value) <> 'OBJECT' THEN 'bad_json'
-    WHEN coalesce(json_type(src.value, '$.id') NOT IN ('UBIGINT', 'BIGINT'), true)
-      OR try_cast(json_extract_string(src.value, '$.id') AS BIGINT) IS NULL THEN 'bad_id'
-    WHEN coalesce(json_type(src.value, '$.text') <> 'VARCHAR', true) THEN 'no_text'
+    WHEN {v} IS NULL OR {v} = '' THEN 'empty'
+    WHEN NOT json_valid({v}) THEN 'bad_json'
+    WHEN json_type({v}) <> 'OBJECT' THEN 'bad_json'
+    WHEN coalesce(json_type({v}, '$.id') NOT IN ('UBIGINT', 'BIGINT'), true)
+      OR try_cast(json_extract_string({v}, '$.id') AS BIGINT) IS NULL THEN 'bad_id'
+    WHEN coalesce(json_type({v}, '$.text') <> 'VARCHAR', true) THEN 'no_text'
   END AS reason,
-  CASE WHEN reason IS NULL THEN CAST(json_extract_string(src.value, '$.id') AS BIGINT) END AS id,
-  CASE WHEN reason IS NULL THEN json_extract_string(src.value, '$.text') END AS text,
-  CASE WHEN reason IS NULL AND json_type(src.value, '$.created') = 'VARCHAR'
-       THEN json_extract_string(src.value, '$.created') END AS created,
-  CASE WHEN reason IS NULL AND json_type(src.value, '$.user_name') = 'VARCHAR'
-       THEN json_extract_string(src.value, '$.user_name') END AS user_name,
-  CASE WHEN reason IS NULL AND json_type(src.value, '$.location') = 'VARCHAR'
-       THEN json_extract_string(src.value, '$.location') END AS location
-FROM src
+  CASE WHEN reason IS NULL THEN CAST(json_extract_string({v}, '$.id') AS BIGINT) END AS id,
+  CASE WHEN reason IS NULL THEN json_extract_string({v}, '$.text') END AS text,
+  CASE WHEN reason IS NULL AND json_type({v}, '$.created') = 'VARCHAR'
+       THEN json_extract_string({v}, '$.created') END AS created,
+  CASE WHEN reason IS NULL AND json_type({v}, '$.user_name') = 'VARCHAR'
+       THEN json_extract_string({v}, '$.user_name') END AS user_name,
+  CASE WHEN reason IS NULL AND json_type({v}, '$.location') = 'VARCHAR'
+       THEN json_extract_string({v}, '$.location') END AS location
+FROM {source}
 """
+

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from postflow.functions.messages import decode_messages
-from postflow.functions.timefmt import parse_created, utc_date
+from postflow.functions.messages import decode_messages, decoded_messages_sql
+from postflow.functions.timefmt import created_ts_sql, parse_created, utc_date
 from postflow.operators import archive as archive_ops
 from postflow.sinks import archive as archive_sink
 from postflow.sources import tables
@@ -56,3 +56,28 @@ def archive_partition_by_day(spark: SparkSession, data_dir: str, output: str | N
     path = output or fresh_dir(spark, "archive-by-day")
     archive_sink.partition_by_day(with_day(tables.archive_lines(spark, data_dir)), path)
     return spark.read.schema(_DAY_ARCHIVE_SCHEMA).parquet(path).select("value", "day")
+
+
+# DuckDB reference statements, for tests.
+_DECODED = f"WITH dec AS ({decoded_messages_sql('archive_lines')})"
+
+ARCHIVE_SCAN_SQL = "SELECT value, run_file FROM archive_lines"
+
+ARCHIVE_COMPACTION_SQL = "SELECT value FROM archive_lines"
+
+DEDUPE_ARCHIVE_SQL = f"""{_DECODED},
+v AS (SELECT *, try_cast(regexp_extract(run_file, '\\+([0-9]+)[^/+]*$', 1) AS DECIMAL(38, 0)) AS run
+      FROM dec WHERE reason IS NULL)
+SELECT id, arg_min(value, (run, value)) AS value, arg_min(run_file, (run, value)) AS run_file,
+       count(*) AS n_lines
+FROM v GROUP BY id"""
+
+ARCHIVE_FILE_STATS_SQL = f"""{_DECODED}
+SELECT run_file, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+       count(DISTINCT id) FILTER (WHERE reason IS NULL) AS n_ids,
+       CAST(coalesce(sum(octet_length(encode(value))), 0) AS BIGINT) AS n_bytes
+FROM dec GROUP BY run_file"""
+
+ARCHIVE_PARTITION_BY_DAY_SQL = f"""{_DECODED}
+SELECT value, CAST({created_ts_sql("CASE WHEN reason IS NULL THEN created END")} AS DATE) AS day FROM dec"""

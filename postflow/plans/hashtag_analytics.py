@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.timefmt import created_ts_sql
 from postflow.operators import graph
 from postflow.operators import tags as tag_ops
-from postflow.plans.summary_jobs import merged_store
+from postflow.plans.summary_jobs import MERGED_STORE_CTES, merged_store
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +85,53 @@ def approx_distinct_users_per_hashtag(spark: SparkSession, data_dir: str) -> Dat
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter hashtags: every tag with at least 1% of all uses."""
     return tag_ops.heavy_hitters(merged_store(spark, data_dir))
+
+
+# DuckDB reference statements, for tests; ``store`` is the merged store.
+_TIMED = f"""WITH {MERGED_STORE_CTES},
+timed AS (SELECT *, {created_ts_sql('created')} AS ts FROM store),
+dtags AS (SELECT _id, ts, location, unnest(list_distinct(list_transform(hashtags, lambda h: h.hashtag))) AS hashtag
+          FROM timed)"""
+
+HASHTAG_COUNTS_SQL = f"""WITH {MERGED_STORE_CTES},
+u AS (SELECT _id, unnest(list_transform(hashtags, lambda h: h.hashtag)) AS hashtag FROM store)
+SELECT hashtag, count(*) AS n_uses, count(DISTINCT _id) AS n_posts FROM u GROUP BY hashtag"""
+
+HASHTAG_HOURLY_COUNTS_SQL = f"""{_TIMED}
+SELECT date_trunc('hour', ts) AT TIME ZONE 'UTC' AS hour, hashtag, count(*) AS n_posts
+FROM dtags WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+_DAILY = f"""{_TIMED},
+daily AS (SELECT CAST(ts AS DATE) AS day, hashtag, count(*) AS n_posts
+          FROM dtags WHERE ts IS NOT NULL GROUP BY 1, 2)"""
+
+TOP_HASHTAGS_PER_DAY_SQL = f"""{_DAILY},
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, hashtag) AS INTEGER) AS rank,
+             hashtag, n_posts FROM daily)
+SELECT * FROM r WHERE rank <= 10"""
+
+HASHTAG_FIRST_SEEN_SQL = f"""{_TIMED}
+SELECT hashtag, min(ts) AT TIME ZONE 'UTC' AS first_ts, arg_min(_id, (ts, _id)) AS first_id, count(*) AS n_posts
+FROM dtags WHERE ts IS NOT NULL GROUP BY hashtag"""
+
+HASHTAG_DAILY_GROWTH_SQL = f"""{_DAILY}
+SELECT d.hashtag, d.day, d.n_posts, coalesce(p.n_posts, 0) AS prev_n,
+       CASE WHEN coalesce(p.n_posts, 0) > 0 THEN d.n_posts / p.n_posts END AS growth
+FROM daily d LEFT JOIN daily p ON p.hashtag = d.hashtag AND p.day = d.day - 1"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""{_TIMED}
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS n_posts
+FROM dtags a JOIN dtags b ON a._id = b._id AND a.hashtag < b.hashtag GROUP BY 1, 2"""
+
+LOCATION_HASHTAG_COUNTS_SQL = f"""{_TIMED}
+SELECT location, hashtag, count(*) AS n_posts FROM dtags GROUP BY 1, 2"""
+
+USER_HASHTAG_ACTIVITY_SQL = f"""WITH {MERGED_STORE_CTES},
+p AS (SELECT user_name, count(*) AS n_posts, CAST(sum(len(hashtags)) AS BIGINT) AS n_tag_uses
+      FROM store GROUP BY user_name),
+u AS (SELECT user_name, unnest(list_transform(hashtags, lambda h: h.hashtag)) AS hashtag FROM store),
+c AS (SELECT user_name, hashtag, count(*) AS n FROM u GROUP BY 1, 2),
+t AS (SELECT user_name, count(*) AS n_distinct_tags, arg_min(hashtag, (-n, hashtag)) AS top_tag
+      FROM c GROUP BY user_name)
+SELECT p.user_name, p.n_posts, p.n_tag_uses, coalesce(t.n_distinct_tags, 0) AS n_distinct_tags, t.top_tag
+FROM p LEFT JOIN t ON p.user_name IS NOT DISTINCT FROM t.user_name"""

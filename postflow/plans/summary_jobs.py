@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.messages import decoded_messages_sql
 from postflow.operators import hashtags as tags_ops
 from postflow.operators import messages as msg
 from postflow.operators.archive import valid_archive_lines
@@ -102,3 +103,51 @@ def speed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         F.coalesce(F.col("s._id"), F.col("b._id")).alias("_id"), status.alias("status")
     ).where(F.col("status").isNotNull())
+
+
+# DuckDB reference statements, for tests. MERGED_STORE_CTES and
+# BACKFILL_CTES are common table expressions defining ``store`` (the merged
+# summary store) and ``backfill`` (summaries rebuilt from the archive).
+HASHTAG_STRUCTS_SQL = (
+    "CASE WHEN len(string_split(rtrim(text, ' '), ' ')) >= 2 "
+    "THEN list_transform(list_filter(string_split(rtrim(text, ' '), ' '), lambda x: starts_with(x, '#')), "
+    "lambda x: {'hashtag': substr(x, 2)}) ELSE [] END"
+)
+
+MERGED_STORE_CTES = f"""dec_t AS ({decoded_messages_sql("topic_messages")}),
+tagged_t AS (SELECT *, {HASHTAG_STRUCTS_SQL} AS hashtags FROM dec_t WHERE reason IS NULL),
+new_t AS (
+  SELECT id AS _id,
+         arg_min(user_name, ("timestamp", "partition", "offset")) AS user_name,
+         arg_min(coalesce(location, 'null'), ("timestamp", "partition", "offset")) AS location,
+         arg_min(created, ("timestamp", "partition", "offset")) AS created,
+         arg_min(hashtags, ("timestamp", "partition", "offset")) AS hashtags
+  FROM tagged_t WHERE len(hashtags) > 0 AND id NOT IN (SELECT _id FROM stored_summaries)
+  GROUP BY id),
+store AS (SELECT _id, user_name, location, created, hashtags FROM stored_summaries
+          UNION ALL SELECT * FROM new_t)"""
+
+BACKFILL_CTES = f"""dec_a AS ({decoded_messages_sql("archive_lines")}),
+tagged_a AS (SELECT *, {HASHTAG_STRUCTS_SQL} AS hashtags,
+                    try_cast(regexp_extract(run_file, '\\+([0-9]+)[^/+]*$', 1) AS DECIMAL(38, 0)) AS run
+             FROM dec_a WHERE reason IS NULL),
+backfill AS (
+  SELECT id AS _id,
+         arg_min(user_name, (run, value)) AS user_name,
+         arg_min(coalesce(location, 'null'), (run, value)) AS location,
+         arg_min(created, (run, value)) AS created,
+         arg_min(hashtags, (run, value)) AS hashtags
+  FROM tagged_a WHERE len(hashtags) > 0 GROUP BY id)"""
+
+SUMMARY_UPSERT_SQL = f"WITH {MERGED_STORE_CTES}\nSELECT * FROM store"
+
+SUMMARY_BACKFILL_FROM_ARCHIVE_SQL = f"WITH {BACKFILL_CTES}\nSELECT * FROM backfill"
+
+SPEED_BATCH_RECONCILIATION_SQL = f"""WITH {MERGED_STORE_CTES}, {BACKFILL_CTES}
+SELECT coalesce(s._id, b._id) AS _id,
+       CASE WHEN b._id IS NULL THEN 'store_only' WHEN s._id IS NULL THEN 'archive_only'
+            ELSE 'different' END AS status
+FROM store s FULL OUTER JOIN backfill b ON s._id = b._id
+WHERE s._id IS NULL OR b._id IS NULL
+   OR s.user_name IS DISTINCT FROM b.user_name OR s.location IS DISTINCT FROM b.location
+   OR s.created IS DISTINCT FROM b.created OR s.hashtags IS DISTINCT FROM b.hashtags"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postflow.functions.messages import DECODED_MESSAGES_SQL, parse_json_document
+from postflow.functions.messages import decoded_messages_sql, parse_json_document
 from postflow.functions.timefmt import created_ts_sql, parse_created, utc_hour
 from postflow.operators import hashtags as tags_ops
 from postflow.operators import messages as msg
@@ -109,7 +109,7 @@ def top_users_by_posts(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 # DuckDB reference statements of the reports above, for tests. Each reads the
 # tables as views named after them.
 _VALID = (
-    f"WITH src AS (SELECT * FROM topic_messages), dec AS ({DECODED_MESSAGES_SQL}), "
+    f"WITH dec AS ({decoded_messages_sql('topic_messages')}), "
     "valid AS (SELECT * FROM dec WHERE reason IS NULL)"
 )
 _TAGS = (
