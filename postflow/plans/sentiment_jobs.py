@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.messages import decoded_messages_sql
 from postflow.functions.text import hashtag_list, score_tokens, words
 from postflow.functions.timefmt import parse_created, utc_date
 from postflow.operators import pipeline
@@ -237,3 +238,68 @@ def batch_layer_incremental(
     if table is None:
         return spark.createDataFrame([], "id bigint, text string, sentiment string")
     return table.select("id", "text", "sentiment")
+
+
+# DuckDB reference statements, for tests. The fold is a list_reduce over the
+# stop list in position order, with the cleaned text as the initial value.
+_CLEANED_SQL = f"""WITH dec AS ({decoded_messages_sql('archive_lines')}),
+cleaned AS (
+  SELECT id, lower(trim(regexp_replace(text, '[^a-zA-Z \\t\\n\\v\\f\\r]', '', 'g'),
+                        ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS text
+  FROM dec WHERE reason IS NULL)"""
+
+_STOP_FREE_SQL = f"""{_CLEANED_SQL},
+stops AS (SELECT list(word ORDER BY pos) AS words FROM stop_words WHERE word IS NOT NULL),
+stop_free AS (
+  SELECT id, list_reduce(list_prepend(text, stops.words),
+                         lambda acc, w: regexp_replace(acc, '\\b ' || w || ' \\b', ' ', 'g')) AS text
+  FROM cleaned, stops)"""
+
+_SCORED_SQL = f"""{_STOP_FREE_SQL},
+lists AS (
+  SELECT list(DISTINCT word) FILTER (WHERE polarity = 'positive') AS pos,
+         list(DISTINCT word) FILTER (WHERE polarity = 'negative') AS neg
+  FROM polarity_words WHERE word IS NOT NULL),
+tok AS (
+  SELECT id, text,
+         CASE WHEN text = '' THEN [''] WHEN rtrim(text, ' ') = '' THEN []
+              ELSE string_split(rtrim(text, ' '), ' ') END AS tokens
+  FROM stop_free),
+scored AS (
+  SELECT id, text,
+         CAST(len(list_filter(tokens, lambda t: list_contains(lists.pos, t))) AS INTEGER) AS pos_count,
+         CAST(len(list_filter(tokens, lambda t: list_contains(lists.neg, t))) AS INTEGER) AS neg_count,
+         CAST(len(tokens) AS INTEGER) AS n_tokens
+  FROM tok, lists)"""
+
+CLEAN_TEXT_SQL = f"{_CLEANED_SQL}\nSELECT id, text FROM cleaned"
+
+REMOVE_STOP_WORDS_SQL = f"{_STOP_FREE_SQL}\nSELECT id, text FROM stop_free"
+
+REMOVE_STOP_WORDS_TOKENS_SQL = f"""{_CLEANED_SQL},
+stops AS (SELECT list(word) AS words FROM stop_words WHERE word IS NOT NULL)
+SELECT id, array_to_string(list_filter(string_split(text, ' '), lambda t: NOT list_contains(stops.words, t)), ' ')
+       AS text
+FROM cleaned, stops"""
+
+LEXICON_SCORES_SQL = f"""{_SCORED_SQL}
+SELECT id, text, pos_count, neg_count, n_tokens,
+       pos_count / n_tokens AS pos_ratio, neg_count / n_tokens AS neg_ratio
+FROM scored"""
+
+MIXED_POLARITY_FILTER_SQL = f"{LEXICON_SCORES_SQL}\nWHERE pos_count > 0 AND neg_count > 0"
+
+SENTIMENT_LABEL_SQL = f"""{_SCORED_SQL}
+SELECT id, text,
+       CASE WHEN pos_count > neg_count THEN 'positive' WHEN pos_count < neg_count THEN 'negative'
+            ELSE 'neutral' END AS sentiment
+FROM scored WHERE pos_count > 0 AND neg_count > 0"""
+
+LEXICON_WORD_HITS_SQL = f"""{_SCORED_SQL},
+entries AS (SELECT DISTINCT polarity, word FROM polarity_words
+            WHERE word IS NOT NULL AND polarity IN ('positive', 'negative')),
+lines AS (SELECT id, text, tokens, row_number() OVER () AS line FROM tok),
+hits AS (SELECT line, unnest(tokens) AS token FROM lines)
+SELECT e.polarity, e.word, count(h.token) AS hits, count(DISTINCT h.line) AS n_lines
+FROM entries e LEFT JOIN hits h ON h.token = e.word
+GROUP BY e.polarity, e.word"""

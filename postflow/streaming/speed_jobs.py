@@ -125,3 +125,10 @@ def speed_then_batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     out = f"{root}/sentiment"
     table_sink.overwrite(pipeline.label_archive(archive, lists, model), out)
     return table_sink.read(spark, out)
+
+
+# DuckDB reference statements of the final stream results, for tests.
+MESSAGE_STREAM_SOURCE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_messages"""
+
+RAW_ARCHIVE_SINK_SQL = "SELECT value FROM topic_messages WHERE value IS NOT NULL"

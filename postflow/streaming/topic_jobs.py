@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.messages import parse_json_document
+from postflow.functions.messages import decoded_messages_sql, parse_json_document
 from postflow.functions.text import hashtag_list
 from postflow.operators import messages as msg
 from postflow.operators import pipeline
@@ -173,3 +173,24 @@ def preview_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
     result = _per_batch_table(table_stream(spark, data_dir, TOPIC), sample, fresh_dir(spark, "preview"))
     return result.select("batch_id", "partition", "offset", "value")
+
+
+# DuckDB reference statements of the final stream results, for tests.
+_TAG_USES_SQL = f"""WITH dec AS ({decoded_messages_sql('topic_messages')}),
+tagged AS (SELECT "timestamp",
+                  CASE WHEN len(string_split(rtrim(text, ' '), ' ')) >= 2
+                       THEN list_transform(list_filter(string_split(rtrim(text, ' '), ' '),
+                                                       lambda x: starts_with(x, '#')), lambda x: substr(x, 2))
+                       ELSE [] END AS tags
+           FROM dec WHERE reason IS NULL),
+uses AS (SELECT "timestamp", unnest(tags) AS hashtag FROM tagged)"""
+
+HASHTAG_TUMBLING_WINDOWS_SQL = f"""{_TAG_USES_SQL}
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, hashtag, count(*) AS n_uses
+FROM uses GROUP BY 1, 2"""
+
+HASHTAG_SLIDING_WINDOWS_SQL = f"""{_TAG_USES_SQL},
+w AS (SELECT time_bucket(INTERVAL 15 MINUTE, "timestamp") - k * INTERVAL 15 MINUTE AS window_start, hashtag
+      FROM uses, range(4) r(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, hashtag, count(*) AS n_uses
+FROM w GROUP BY 1, 2, 3"""
