@@ -15,10 +15,10 @@ competes. Text without letters is ``unknown``.
 As Spark work: fitting is an explode and a grouped count. Detecting needs
 only ``sum p q_L``, and that equals the sum of ``q_L`` over the text's gram
 occurrences divided by their number, so each row's grams are exploded
-(carrying only a row key), joined with the profile table (broadcast when its
-size is within ``BROADCAST_PROFILE_ROWS``) and summed per row key. The
-aggregation is partial on the map side, so one row per text and language is
-shuffled. ``sum p^2`` is computed inside each row from its sorted grams.
+carrying only a row key, counted per (row, gram), joined with the wide
+profile table (one row per gram, broadcast when its size is within
+``BROADCAST_PROFILE_ROWS``) and summed per row, which also gives ``sum p^2``
+from the gram counts. The sums are joined back to the rows by key.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.workspace import checkpoint_root
+
 UNKNOWN = "unknown"
 # Profiles up to this many (lang, gram) rows are broadcast to the join.
 BROADCAST_PROFILE_ROWS = 2_000_000
@@ -33,32 +35,19 @@ BROADCAST_PROFILE_ROWS = 2_000_000
 MAX_LANGUAGES = 1_000
 
 
-def trigrams(text: Column) -> Column:
-    """Gram occurrences of a text, in order, repeats kept (empty for no letters)."""
-    letters = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(\p{L}+)"), 1)
-    return F.flatten(
-        F.transform(
-            letters,
-            lambda w: F.transform(
-                F.sequence(F.lit(1), F.length(w)),
-                lambda i: F.substring(F.concat(F.lit("_"), w, F.lit("_")), i, 3),
-            ),
-        )
-    )
+# A gram is a three-character window of ``_word_`` for a run of letters.
+# Writing the words as ``_w1__w2_`` makes the grams exactly the windows of
+# that string without two adjacent underscores, which one look-ahead regular
+# expression enumerates.
+_GRAM_WINDOWS = r"(?=(_\p{L}_|_\p{L}\p{L}|\p{L}\p{L}_|\p{L}\p{L}\p{L}))"
 
 
-def _sum_sq_counts(grams: Column) -> Column:
-    """sum over distinct grams of (count)^2, from one pass over the sorted grams."""
-    init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).cast("long").alias("run"), F.lit(0).cast("long").alias("acc"))
-    return F.aggregate(
-        F.array_sort(grams),
-        init,
-        lambda s, g: F.when(
-            s["prev"] == g,
-            F.struct(g.alias("prev"), (s["run"] + 1).alias("run"), (s["acc"] + 2 * s["run"] + 1).alias("acc")),
-        ).otherwise(F.struct(g.alias("prev"), F.lit(1).cast("long").alias("run"), (s["acc"] + 1).alias("acc"))),
-        lambda s: s["acc"],
+def trigrams(text: Column) -> Column:
+    """Gram occurrences of a text, in order, repeats kept (empty for no letters)."""
+    padded = F.concat(
+        F.lit("_"), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+", "__"), F.lit("_")
     )
+    return F.regexp_extract_all(padded, F.lit(_GRAM_WINDOWS), 1)
 
 
 def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -77,7 +66,7 @@ class LanguageModel:
     """Fitted profiles, ready to label texts.
 
     Construction runs one small job that reads the language list and each
-    profile's ``sum q^2``, and persists the profile table in wide form
+    profile's ``sum q^2``, and checkpoints the profile table in wide form
     (one row per gram with a frequency per language) for the joins.
     """
 
@@ -93,55 +82,65 @@ class LanguageModel:
         wide = profiles.groupBy("gram").agg(
             *[F.sum(F.when(F.col("lang") == lang, F.col("freq")).otherwise(0.0)).alias(f"q{i}") for i, lang in enumerate(self.langs)]
         )
-        self.wide = wide.cache()
+        # Materialised once in the checkpoint folder: every detection reuses
+        # it, and its lineage back to the samples is cut.
+        checkpoint_root(profiles.sparkSession)
+        self.wide = wide.checkpoint()
 
     def _profile_side(self) -> DataFrame:
         if self.n_profile_rows <= BROADCAST_PROFILE_ROWS:
             return F.broadcast(self.wide)
         return self.wide
 
-    def detect(self, df: DataFrame, text_col: str = "text", out_col: str = "lang") -> DataFrame:
-        """Add ``out_col`` with the nearest language of ``text_col`` to every row."""
-        keyed = df.withColumn("_row", F.monotonically_increasing_id()).withColumn(
-            "_grams", trigrams(F.col(text_col))
-        )
-        # The row payload travels with the first gram only, so a long text is
-        # not copied once per gram by the explode.
-        payload = F.struct(*[F.col(c) for c in df.columns])
-        n = F.size("_grams")
-        stats = F.struct(n.alias("n"), _sum_sq_counts(F.col("_grams")).alias("c2"))
-        items = F.when(
-            n > 0,
-            F.transform(
-                "_grams",
-                lambda g, i: F.struct(
-                    g.alias("gram"),
-                    F.when(i == 0, payload).alias("payload"),
-                    F.when(i == 0, stats).alias("stats"),
-                ),
-            ),
-        ).otherwise(
-            F.array(F.struct(F.lit(None).cast("string").alias("gram"), payload.alias("payload"), stats.alias("stats")))
+    def detect(
+        self,
+        df: DataFrame,
+        text_col: str = "text",
+        out_col: str = "lang",
+        key_cols: list[str] | None = None,
+    ) -> DataFrame:
+        """Add ``out_col`` with the nearest language of ``text_col`` to every row.
+
+        ``key_cols`` must identify rows uniquely. Without them each row gets a
+        generated id, which needs ``df`` to come straight from a scan through
+        row-wise steps (no shuffle), so that the id is reproducible.
+
+        The rows are hash-partitioned by key once. Counting grams per (row,
+        gram), summing per row and joining the sums back to the rows all keep
+        that partitioning, so the rows are shuffled once and the grams never.
+        """
+        if key_cols:
+            key = list(key_cols)
+            keyed = df
+        else:
+            key = ["_row"]
+            keyed = df.withColumn("_row", F.monotonically_increasing_id())
+        keyed = keyed.repartition(*[F.col(c) for c in key])
+        counts = (
+            keyed.select(*key, F.explode(trigrams(F.col(text_col))).alias("gram"))
+            .groupBy(*key, "gram")
+            .agg(F.count(F.lit(1)).alias("c"))
         )
-        exploded = keyed.select("_row", F.explode(items).alias("e")).select(
-            "_row", "e.gram", "e.payload", "e.stats"
-        )
-        joined = exploded.join(self._profile_side(), "gram", "left")
         k = len(self.langs)
-        summed = joined.groupBy("_row").agg(
-            F.first("payload", ignorenulls=True).alias("payload"),
-            F.first("stats", ignorenulls=True).alias("stats"),
-            *[F.coalesce(F.sum(f"q{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(k)],
+        sums = (
+            counts.join(self._profile_side(), "gram", "left")
+            .groupBy(*key)
+            .agg(
+                F.sum("c").alias("_n"),
+                F.sum(F.col("c") * F.col("c")).alias("_c2"),
+                *[F.sum(F.col("c") * F.coalesce(F.col(f"q{i}"), F.lit(0.0))).alias(f"_s{i}") for i in range(k)],
+            )
         )
-        n_col = F.col("stats.n")
-        p2 = F.col("stats.c2") / (n_col * n_col)
+        joined = keyed.join(sums, key, "left")
+        n_col = F.col("_n")
+        p2 = F.col("_c2") / (n_col * n_col)
         dists = [
             F.struct(
-                F.round(p2 + F.lit(self.q2[i]) - 2 * F.col(f"s{i}") / n_col, 12).alias("d"),
+                F.round(p2 + F.lit(self.q2[i]) - 2 * F.col(f"_s{i}") / n_col, 12).alias("d"),
                 F.lit(lang).alias("lang"),
             )
             for i, lang in enumerate(self.langs)
         ]
         best = F.array_min(F.array(*dists))["lang"] if dists else F.lit(UNKNOWN)
-        lang = F.when(n_col > 0, best).otherwise(F.lit(UNKNOWN))
-        return summed.select("payload.*", lang.alias(out_col))
+        lang = F.when(F.coalesce(n_col, F.lit(0)) > 0, best).otherwise(F.lit(UNKNOWN))
+        return joined.select(*df.columns, lang.alias(out_col))

@@ -53,11 +53,14 @@ def label_lines(
     model: LanguageModel | None,
     mixed_only: bool = True,
     keep: tuple[str, ...] = (),
+    key_cols: list[str] | None = None,
 ) -> DataFrame:
     """Label decoded post lines: ``id``, ``text``, ``sentiment`` and ``keep`` columns.
 
     ``lines`` holds the decoded post fields; ``keep`` may name ``raw_text``,
-    the uncleaned text. With a ``model``, only lines whose
+    the uncleaned text. ``key_cols``, when given, identify lines uniquely and
+    must be kept; without them ``lines`` must come from a scan through
+    row-wise steps (see ``LanguageModel.detect``). With a ``model``, only lines whose
     raw text is detected as English are kept; with ``mixed_only``, only lines
     with both a positive and a negative token.
     """
@@ -67,7 +70,7 @@ def label_lines(
     if mixed_only:
         scored = mixed_polarity(scored)
     if model is not None:
-        scored = model.detect(scored, text_col=RAW_TEXT, out_col="_lang").where(
+        scored = model.detect(scored, text_col=RAW_TEXT, out_col="_lang", key_cols=key_cols).where(
             F.col("_lang") == ENGLISH
         )
     return scored.select("id", "text", label_expr().alias("sentiment"), *keep)

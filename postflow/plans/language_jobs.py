@@ -27,7 +27,8 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = msg.parse_tweets(tables.topic_messages(spark, data_dir)).select(
         "partition", "offset", "id", "text"
     )
-    return language_model(spark, data_dir).detect(posts).select("partition", "offset", "id", "lang")
+    model = language_model(spark, data_dir)
+    return model.detect(posts, key_cols=["partition", "offset"]).select("partition", "offset", "id", "lang")
 
 
 def english_lines(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def language_detection_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
 
 def language_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per detected language and UTC creation day."""
-    posts = msg.distinct_posts(tables.topic_messages(spark, data_dir)).select("text", "created")
-    detected = language_model(spark, data_dir).detect(posts)
+    posts = msg.distinct_posts(tables.topic_messages(spark, data_dir)).select("id", "text", "created")
+    detected = language_model(spark, data_dir).detect(posts, key_cols=["id"])
     day = utc_date(parse_created(F.col("created")))
     return detected.groupBy(day.alias("day"), "lang").agg(F.count(F.lit(1)).alias("n"))

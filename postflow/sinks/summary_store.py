@@ -62,18 +62,13 @@ class SummaryStore:
             .parquet(self.path)
         )
 
-    def new_rows(self, summaries: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
-        """Rows of ``summaries`` whose id is not stored, one per id.
-
-        With ``order_cols``, the first row of each id in that order is taken;
-        otherwise any one of its rows.
-        """
+    def _one_per_id(self, summaries: DataFrame, order_cols: list[str] | None) -> DataFrame:
         candidates = summaries.withColumn("id_block", id_block(F.col("_id")))
         order = F.struct(*order_cols) if order_cols else F.lit(0)
         payload = F.struct(*[c for c in SUMMARY_COLUMNS if c != "_id"])
-        one_per_id = candidates.groupBy("_id", "id_block").agg(
-            F.min_by(payload, order).alias("p")
-        )
+        return candidates.groupBy("_id", "id_block").agg(F.min_by(payload, order).alias("p"))
+
+    def _unstored(self, one_per_id: DataFrame) -> DataFrame:
         raw = self._raw()
         if raw is not None:
             touched = one_per_id.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1)
@@ -84,10 +79,25 @@ class SummaryStore:
             one_per_id = one_per_id.join(stored, ["_id", "id_block"], "left_anti")
         return one_per_id.select("_id", "p.*", "id_block")
 
+    def new_rows(self, summaries: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
+        """Rows of ``summaries`` whose id is not stored, one per id.
+
+        With ``order_cols``, the first row of each id in that order is taken;
+        otherwise any one of its rows.
+        """
+        return self._unstored(self._one_per_id(summaries, order_cols))
+
     def merge(self, summaries: DataFrame, order_cols: list[str] | None = None) -> None:
-        """Append one row for each id of ``summaries`` the store lacks."""
-        rows = self.new_rows(summaries, order_cols)
-        rows.select(*SUMMARY_COLUMNS, "id_block").write.mode("append").partitionBy(
-            "id_block"
-        ).parquet(self.path)
+        """Append one row for each id of ``summaries`` the store lacks.
 
+        The per-id candidates are persisted for the merge, so the job that
+        finds the touched blocks and the write share one computation.
+        """
+        candidates = self._one_per_id(summaries, order_cols).persist()
+        try:
+            rows = self._unstored(candidates)
+            rows.select(*SUMMARY_COLUMNS, "id_block").write.mode("append").partitionBy(
+                "id_block"
+            ).parquet(self.path)
+        finally:
+            candidates.unpersist()

@@ -62,33 +62,35 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _count_checked(df: DataFrame, name: str) -> None:
-    n = df.count()
-    if n == 0:
-        raise WordListError(f"word list '{name}' is missing or empty")
-    if n > MAX_LIST_ENTRIES:
-        raise WordListError(
-            f"word list '{name}' has {n} entries, more than {MAX_LIST_ENTRIES} that may be inlined"
-        )
-
-
 def load_word_lists(stop_words: DataFrame | None, polarity_words: DataFrame | None) -> WordLists:
-    """Validate the three lists and bring them to the driver.
+    """Validate the three lists and bring them to the driver in one bounded job.
 
-    Raises ``WordListError`` naming the list when one is missing or empty, so
-    that a batch job fails before it writes anything.
+    Raises ``WordListError`` naming the list when one is missing or empty, or
+    when a list is too large to inline, so that a batch job fails before it
+    writes anything.
     """
     if stop_words is None:
         raise WordListError("word list 'stop' is missing")
     if polarity_words is None:
         raise WordListError("word lists 'positive' and 'negative' are missing")
-    stop_df = stop_words.where(F.col("word").isNotNull()).select("pos", "word")
-    _count_checked(stop_df, "stop")
-    polar = polarity_words.where(F.col("word").isNotNull()).select("polarity", "word").distinct()
-    for name in ("positive", "negative"):
-        _count_checked(polar.where(F.col("polarity") == name), name)
-    stop = tuple(r.word for r in stop_df.orderBy("pos").collect())
-    rows = polar.collect()
-    positive = frozenset(r.word for r in rows if r.polarity == "positive")
-    negative = frozenset(r.word for r in rows if r.polarity == "negative")
+    table = lexicon_table(stop_words.where(F.col("word").isNotNull()), polarity_words.where(
+        F.col("word").isNotNull()
+    ))
+    cap = len(LIST_NAMES) * MAX_LIST_ENTRIES
+    rows = table.limit(cap + 1).collect()
+    if len(rows) > cap:
+        raise WordListError(f"word lists hold more than {cap} entries, too many to inline")
+    by_list: dict[str, list] = {name: [] for name in LIST_NAMES}
+    for r in rows:
+        by_list[r["list"]].append(r)
+    for name in LIST_NAMES:
+        if not by_list[name]:
+            raise WordListError(f"word list '{name}' is missing or empty")
+        if len(by_list[name]) > MAX_LIST_ENTRIES:
+            raise WordListError(
+                f"word list '{name}' has more than {MAX_LIST_ENTRIES} entries, too many to inline"
+            )
+    stop = tuple(r["word"] for r in sorted(by_list["stop"], key=lambda r: r["pos"]))
+    positive = frozenset(r["word"] for r in by_list["positive"])
+    negative = frozenset(r["word"] for r in by_list["negative"])
     return WordLists(stop=stop, positive=positive, negative=negative)

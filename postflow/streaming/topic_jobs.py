@@ -153,7 +153,9 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def label(batch: DataFrame) -> DataFrame:
         posts = msg.valid_messages(batch)
-        return pipeline.label_lines(posts, lists, model, keep=("partition", "offset"))
+        return pipeline.label_lines(
+            posts, lists, model, keep=("partition", "offset"), key_cols=["partition", "offset"]
+        )
 
     result = _per_batch_table(table_stream(spark, data_dir, TOPIC), label, fresh_dir(spark, "topic-sentiment"))
     return result.select("partition", "offset", "id", "text", "sentiment")
