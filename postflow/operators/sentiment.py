@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.literals import is_in
 from postflow.functions.text import score_tokens
 
 
 def _count_in(tokens: Column, words) -> Column:
-    words = sorted(words)
     if not words:
         return F.lit(0)
-    return F.size(F.filter(tokens, lambda t: t.isin(*words)))
+    return F.size(F.filter(tokens, lambda t: is_in(t, words)))
 
 
 def lexicon_scores(df: DataFrame, positive, negative, text_col: str = "text") -> DataFrame:

@@ -24,11 +24,13 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.literals import int_array, is_in, string_array, string_to_int_array_map
+
 _PLAIN = re.compile(r"^\w+$", re.ASCII)
 
 
 def _plan_list(stop_list):
-    """Literal pieces of the fold: plain words, their list positions, the rest."""
+    """Positions (1-based) of each plain word, and of every other entry."""
     positions: dict[str, list[int]] = {}
     always = []
     for i, w in enumerate(stop_list, start=1):
@@ -36,10 +38,7 @@ def _plan_list(stop_list):
             positions.setdefault(w, []).append(i)
         else:
             always.append(i)
-    pos_map = F.create_map(
-        *[x for w, ps in positions.items() for x in (F.lit(w), F.array(*[F.lit(p) for p in ps]))]
-    ) if positions else None
-    return positions, pos_map, always
+    return positions, always
 
 
 def remove_stop_words_expr(text: Column, stop_list) -> Column:
@@ -51,12 +50,12 @@ def remove_stop_words_expr(text: Column, stop_list) -> Column:
     """
     if not stop_list:
         return text
-    positions, pos_map, always = _plan_list(stop_list)
-    entries = F.array(*[F.lit(w) for w in stop_list])
-    always_pos = F.array(*[F.lit(p) for p in always]).cast("array<int>")
+    positions, always = _plan_list(stop_list)
+    entries = string_array(stop_list)
+    always_pos = int_array(always)
     if positions:
-        plain = sorted(positions)
-        present = F.array_distinct(F.filter(F.split(text, " ", -1), lambda t: t.isin(*plain)))
+        pos_map = string_to_int_array_map(positions)
+        present = F.array_distinct(F.filter(F.split(text, " ", -1), lambda t: is_in(t, positions)))
         found = F.flatten(F.transform(present, lambda w: F.element_at(pos_map, w)))
         order = F.array_sort(F.concat(found, always_pos))
     else:
@@ -76,9 +75,8 @@ def remove_stop_words(df: DataFrame, stop_list, text_col: str = "text") -> DataF
 
 def remove_stop_tokens_expr(text: Column, stop_list) -> Column:
     """Drop every single-space-separated token equal to a stop entry."""
-    words = sorted(set(stop_list))
     tokens = F.split(text, " ", -1)
-    return F.array_join(F.filter(tokens, lambda t: ~t.isin(*words)), " ")
+    return F.array_join(F.filter(tokens, lambda t: ~is_in(t, stop_list)), " ")
 
 
 def remove_stop_tokens(df: DataFrame, stop_list, text_col: str = "text") -> DataFrame:
