@@ -102,8 +102,11 @@ class LanguageModel:
         """Add ``out_col`` with the nearest language of ``text_col`` to every row.
 
         ``key_cols`` must identify rows uniquely. Without them each row gets a
-        generated id, which needs ``df`` to come straight from a scan through
-        row-wise steps (no shuffle), so that the id is reproducible.
+        generated id and the keyed rows are checkpointed (eagerly, in the
+        session's checkpoint folder): the ids then survive a lost executor,
+        and the work that produced ``df`` runs once although the rows are read
+        twice below. With ``key_cols``, persisting ``df`` is the caller's
+        choice.
 
         The rows are hash-partitioned by key once. Counting grams per (row,
         gram), summing per row and joining the sums back to the rows all keep
@@ -111,11 +114,15 @@ class LanguageModel:
         """
         if key_cols:
             key = list(key_cols)
-            keyed = df
+            keyed = df.repartition(*[F.col(c) for c in key])
         else:
             key = ["_row"]
-            keyed = df.withColumn("_row", F.monotonically_increasing_id())
-        keyed = keyed.repartition(*[F.col(c) for c in key])
+            checkpoint_root(df.sparkSession)
+            keyed = (
+                df.withColumn("_row", F.monotonically_increasing_id())
+                .repartition(F.col("_row"))
+                .checkpoint()
+            )
         counts = (
             keyed.select(*key, F.explode(trigrams(F.col(text_col))).alias("gram"))
             .groupBy(*key, "gram")

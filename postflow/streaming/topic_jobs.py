@@ -126,14 +126,18 @@ def _per_batch_table(stream: DataFrame, transform, root: str) -> DataFrame:
     out = f"{root}/result"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            transform(batch)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out)
-        )
+        batch = batch.persist()
+        try:
+            (
+                transform(batch)
+                .withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(out)
+            )
+        finally:
+            batch.unpersist()
 
     q = with_trigger(
         stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
