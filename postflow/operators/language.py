@@ -57,7 +57,7 @@ def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "te
     )
     counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    return counts.join(F.broadcast(totals), "lang").select(
+    return counts.join(totals, "lang").select(
         "lang", "gram", (F.col("n") / F.col("total")).alias("freq")
     )
 

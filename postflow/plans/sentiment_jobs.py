@@ -189,6 +189,10 @@ def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Upper bound on archive files one incremental run takes; later runs take the rest.
+MAX_FILES_PER_RUN = 10_000
+
+
 def batch_layer_run(
     spark: SparkSession,
     archive: DataFrame,
@@ -199,14 +203,14 @@ def batch_layer_run(
 ) -> int:
     """One incremental run: label the archive files not processed before.
 
-    Takes at most ``max_files`` pending files (oldest run first), writes their
-    labelled rows, then records them as done. Returns the number of files.
+    Takes at most ``max_files`` (and never more than ``MAX_FILES_PER_RUN``)
+    pending files, oldest run first, writes their labelled rows, then records
+    them as done. Returns the number of files.
     """
     table = FileIncrementalTable(spark, state_root)
     pending = table.pending_files(archive).withColumn("_run", run_file_number(F.col("run_file")))
-    pending = pending.orderBy("_run", "run_file")
-    if max_files:
-        pending = pending.limit(max_files)
+    limit = min(max_files or MAX_FILES_PER_RUN, MAX_FILES_PER_RUN)
+    pending = pending.orderBy("_run", "run_file").limit(limit)
     files = [r.run_file for r in pending.select("run_file").collect()]
     if not files:
         return 0

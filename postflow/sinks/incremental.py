@@ -68,4 +68,4 @@ class FileIncrementalTable:
             rows = self.spark.read.parquet(self.rows_path)
         except AnalysisException:
             return None
-        return rows.join(F.broadcast(self.done_files()), "run_file", "left_semi")
+        return rows.join(self.done_files(), "run_file", "left_semi")

@@ -7,8 +7,10 @@ nothing: the anti-join against the store makes the write idempotent.
 
 Rows are partitioned by ``id_block``, the post id shifted right by
 ``ID_BLOCK_BITS``. The block is a function of the id alone, so a repeated id
-always lands in the same partition, and a merge reads only the blocks its
-batch touches. Post ids are time-ordered, so recent batches touch few blocks.
+always lands in the same partition, and a merge lists and reads only the
+folders of the blocks its batch touches (the ``_id`` column only). Post ids
+are time-ordered, so recent micro-batches touch few blocks however large the
+store grows.
 """
 
 from __future__ import annotations
@@ -68,15 +70,30 @@ class SummaryStore:
         payload = F.struct(*[c for c in SUMMARY_COLUMNS if c != "_id"])
         return candidates.groupBy("_id", "id_block").agg(F.min_by(payload, order).alias("p"))
 
+    def _stored_ids(self, blocks: list[int] | None) -> DataFrame | None:
+        """Stored ``(_id, id_block)``; only the listed blocks' folders are listed."""
+        if blocks is None:
+            return self._raw()
+        if not blocks:
+            return None
+        glob = f"{self.path}/id_block={{{','.join(str(b) for b in sorted(blocks))}}}"
+        try:
+            return (
+                self.spark.read.option("basePath", self.path)
+                .schema(_STORED_SCHEMA)
+                .parquet(glob)
+            )
+        except AnalysisException:
+            return None
+
     def _unstored(self, one_per_id: DataFrame) -> DataFrame:
-        raw = self._raw()
-        if raw is not None:
-            touched = one_per_id.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1)
-            blocks = [r.id_block for r in touched.collect()]
-            stored = raw.select("_id", "id_block")
-            if len(blocks) <= MAX_PRUNED_BLOCKS:
-                stored = stored.where(F.col("id_block").isin(blocks))
-            one_per_id = one_per_id.join(stored, ["_id", "id_block"], "left_anti")
+        touched = one_per_id.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1)
+        blocks = [r.id_block for r in touched.collect()]
+        stored = self._stored_ids(blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None)
+        if stored is not None:
+            one_per_id = one_per_id.join(
+                stored.select("_id", "id_block"), ["_id", "id_block"], "left_anti"
+            )
         return one_per_id.select("_id", "p.*", "id_block")
 
     def new_rows(self, summaries: DataFrame, order_cols: list[str] | None = None) -> DataFrame:

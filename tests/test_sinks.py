@@ -104,3 +104,27 @@ def test_missing_or_empty_word_list_fails_before_output(spark):
         load_word_lists(stop, polar.where("polarity = 'positive'"))
     with pytest.raises(WordListError, match="stop"):
         load_word_lists(None, polar)
+
+
+def test_summary_store_merge_is_idempotent_across_blocks(spark):
+    from postflow.sinks.summary_store import ID_BLOCK_BITS, SummaryStore
+
+    schema = "_id long, user_name string, location string, created string, hashtags array<struct<hashtag:string>>, ts long"
+    block = 1 << ID_BLOCK_BITS
+    # Summaries made up for this test: two copies of id 5, ids in two blocks.
+    first = spark.createDataFrame(
+        [(5, "a", "x", "c1", [("t",)], 2), (5, "b", "x", "c2", [("t",)], 1), (block + 1, "c", "y", "c", [("u",)], 1)],
+        schema,
+    )
+    store = SummaryStore(spark, fresh_dir(spark, "store-test"))
+    store.merge(first, ["ts"])
+    store.merge(first, ["ts"])
+    got = {r._id: r.user_name for r in store.read().collect()}
+    assert got == {5: "b", block + 1: "c"}
+    # A later batch: a stored id with new values, and an id in a block not yet stored.
+    later = spark.createDataFrame(
+        [(5, "z", "x", "c", [("t",)], 0), (3 * block + 2, "d", "y", "c", [("v",)], 0)], schema
+    )
+    store.merge(later, ["ts"])
+    got = {r._id: r.user_name for r in store.read().collect()}
+    assert got == {5: "b", block + 1: "c", 3 * block + 2: "d"}
