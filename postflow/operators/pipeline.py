@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postflow.functions.text import clean_text
 from postflow.operators.archive import valid_archive_lines
 from postflow.operators.language import LanguageModel
-from postflow.operators.sentiment import label_expr, lexicon_scores, mixed_polarity
+from postflow.operators.sentiment import label_expr, mixed_polarity, score_with
 from postflow.operators.stopwords import remove_stop_words_expr
 from postflow.sources.lexicons import WordLists
 
@@ -66,7 +66,7 @@ def label_lines(
     """
     extra = [c for c in keep if c != RAW_TEXT]
     carried = lines.select("id", F.col("text").alias(RAW_TEXT), *extra, F.col("text"))
-    scored = lexicon_scores(stop_free(carried, lists.stop), lists.positive, lists.negative)
+    scored = score_with(stop_free(carried, lists.stop), lists, key_cols=key_cols)
     if mixed_only:
         scored = mixed_polarity(scored)
     if model is not None:

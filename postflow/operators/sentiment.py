@@ -41,6 +41,61 @@ def lexicon_scores(df: DataFrame, positive, negative, text_col: str = "text") ->
     )
 
 
+def lexicon_scores_joined(
+    df: DataFrame, polarity: DataFrame, text_col: str = "text", key_cols: list[str] | None = None
+) -> DataFrame:
+    """``lexicon_scores`` for polarity lists too large to inline.
+
+    Tokens are exploded with a row key and joined with the distinct
+    ``(word, polarity)`` entries (Spark picks the join and may broadcast the
+    entries when they are small); matches are counted per row and joined
+    back. Rows are keyed as in ``LanguageModel.detect``: by ``key_cols``, or
+    by a generated id on checkpointed rows.
+    """
+    from postflow.workspace import checkpoint_root
+
+    if key_cols:
+        key, keyed = list(key_cols), df
+    else:
+        checkpoint_root(df.sparkSession)
+        key = ["_row"]
+        keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    entries = (
+        polarity.select("word", "polarity")
+        .distinct()
+        .groupBy("word")
+        .agg(
+            F.max((F.col("polarity") == "positive").cast("int")).alias("is_pos"),
+            F.max((F.col("polarity") == "negative").cast("int")).alias("is_neg"),
+        )
+    )
+    tokens = keyed.select(*key, F.explode(score_tokens(F.col(text_col))).alias("word"))
+    counts = (
+        tokens.join(entries, "word")
+        .groupBy(*key)
+        .agg(F.sum("is_pos").alias("_p"), F.sum("is_neg").alias("_n"))
+    )
+    n_tokens = F.size(score_tokens(F.col(text_col)))
+    joined = keyed.join(counts, key, "left").select(
+        *df.columns,
+        F.coalesce("_p", F.lit(0)).cast("int").alias("pos_count"),
+        F.coalesce("_n", F.lit(0)).cast("int").alias("neg_count"),
+        n_tokens.cast("int").alias("n_tokens"),
+    )
+    return joined.select(
+        "*",
+        (F.col("pos_count") / F.col("n_tokens")).alias("pos_ratio"),
+        (F.col("neg_count") / F.col("n_tokens")).alias("neg_ratio"),
+    )
+
+
+def score_with(df: DataFrame, lists, text_col: str = "text", key_cols: list[str] | None = None) -> DataFrame:
+    """Score with validated ``WordLists``: inlined sets, or the join for large lists."""
+    if lists.inline:
+        return lexicon_scores(df, lists.positive, lists.negative, text_col)
+    return lexicon_scores_joined(df, lists.polarity_table, text_col, key_cols)
+
+
 def mixed_polarity(scored: DataFrame) -> DataFrame:
     """Scored rows with at least one positive and one negative token."""
     return scored.where((F.col("pos_count") > 0) & (F.col("neg_count") > 0))

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.literals import is_in
 from postflow.functions.messages import decoded_messages_sql
 from postflow.functions.text import hashtag_list, score_tokens, words
 from postflow.functions.timefmt import parse_created, utc_date
 from postflow.operators import pipeline
 from postflow.operators.archive import valid_archive_lines
-from postflow.operators.sentiment import lexicon_scores as score
-from postflow.operators.sentiment import label, mixed_polarity
+from postflow.operators.sentiment import label, mixed_polarity, score_with
 from postflow.operators.stopwords import remove_stop_tokens_expr
 from postflow.plans.language_jobs import language_model
 from postflow.sinks import tables as table_sink
@@ -61,7 +61,7 @@ def remove_stop_words_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = word_lists(spark, data_dir)
     stop_free = pipeline.stop_free(_lines(spark, data_dir).select("id", "text"), lists.stop)
-    return score(stop_free, lists.positive, lists.negative)
+    return score_with(stop_free, lists)
 
 
 def lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,24 +163,29 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each positive and negative entry scores in the archive."""
     lists = word_lists(spark, data_dir)
-    polar = sorted(lists.positive | lists.negative)
     stop_free = pipeline.stop_free(_lines(spark, data_dir).select("id", "text"), lists.stop)
-    hits = F.filter(score_tokens(F.col("text")), lambda t: t.isin(*polar))
-    marks = F.concat(
-        F.transform(hits, lambda t: F.struct(t.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("line"))),
-        F.transform(F.array_distinct(hits), lambda t: F.struct(t.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("line"))),
-    )
-    counts = (
-        stop_free.select(F.explode(marks).alias("m"))
-        .groupBy(F.col("m.word").alias("word"))
-        .agg(F.sum("m.occ").cast("bigint").alias("hits"), F.sum("m.line").cast("bigint").alias("n_lines"))
-    )
     entries = (
         tables.polarity_words(spark, data_dir)
         .where(F.col("polarity").isin("positive", "negative") & F.col("word").isNotNull())
         .select("polarity", "word")
         .distinct()
     )
+    tokens = score_tokens(F.col("text"))
+    if lists.inline:
+        polar = lists.positive | lists.negative
+        tokens = F.filter(tokens, lambda t: is_in(t, polar))
+    # Every occurrence counts once towards hits, every distinct token of a
+    # line once towards n_lines; one shuffle serves both.
+    marks = F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("word"), F.lit(1).alias("occ"), F.lit(0).alias("line"))),
+        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("word"), F.lit(0).alias("occ"), F.lit(1).alias("line"))),
+    )
+    occurrences = stop_free.select(F.explode(marks).alias("m")).select("m.*")
+    if not lists.inline:
+        occurrences = occurrences.join(entries.select("word").distinct(), "word", "left_semi")
+    counts = occurrences.groupBy("word").agg(
+        F.sum("occ").cast("bigint").alias("hits"), F.sum("line").cast("bigint").alias("n_lines")
+    )
     return entries.join(counts, "word", "left").select(
         "polarity",
         "word",

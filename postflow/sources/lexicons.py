@@ -16,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on entries of one list that may be inlined into a query plan.
+# Upper bound on entries of the stop list, which is applied inside each row.
 MAX_LIST_ENTRIES = 100_000
+# Polarity lists up to this size are inlined as hash sets; larger ones are joined.
+MAX_INLINE_ENTRIES = 100_000
 
 LIST_NAMES = ("stop", "positive", "negative")
 
@@ -28,9 +30,18 @@ class WordListError(ValueError):
 
 @dataclass(frozen=True)
 class WordLists:
+    """Validated lists. The polarity lists are sets on the driver when small
+    enough to inline; otherwise ``polarity_table`` holds them as a DataFrame
+    ``(word, polarity)`` and scoring joins against it."""
+
     stop: tuple[str, ...]
     positive: frozenset[str]
     negative: frozenset[str]
+    polarity_table: DataFrame | None = None
+
+    @property
+    def inline(self) -> bool:
+        return self.polarity_table is None
 
 
 def lexicon_table(stop_words: DataFrame, polarity_words: DataFrame) -> DataFrame:
@@ -63,34 +74,36 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_word_lists(stop_words: DataFrame | None, polarity_words: DataFrame | None) -> WordLists:
-    """Validate the three lists and bring them to the driver in one bounded job.
+    """Validate the three lists and bring the small ones to the driver.
 
-    Raises ``WordListError`` naming the list when one is missing or empty, or
-    when a list is too large to inline, so that a batch job fails before it
-    writes anything.
+    One aggregate job counts every list; the stop list (applied in order
+    inside each row) must fit ``MAX_LIST_ENTRIES``, while polarity lists
+    beyond that bound stay distributed and are joined. Raises
+    ``WordListError`` naming a list that is missing or empty, so that a batch
+    job fails before it writes anything.
     """
     if stop_words is None:
         raise WordListError("word list 'stop' is missing")
     if polarity_words is None:
         raise WordListError("word lists 'positive' and 'negative' are missing")
-    table = lexicon_table(stop_words.where(F.col("word").isNotNull()), polarity_words.where(
-        F.col("word").isNotNull()
-    ))
-    cap = len(LIST_NAMES) * MAX_LIST_ENTRIES
-    rows = table.limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise WordListError(f"word lists hold more than {cap} entries, too many to inline")
-    by_list: dict[str, list] = {name: [] for name in LIST_NAMES}
-    for r in rows:
-        by_list[r["list"]].append(r)
+    table = lexicon_table(
+        stop_words.where(F.col("word").isNotNull()), polarity_words.where(F.col("word").isNotNull())
+    )
+    counts = {r["list"]: r["n"] for r in table.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
     for name in LIST_NAMES:
-        if not by_list[name]:
+        if not counts.get(name):
             raise WordListError(f"word list '{name}' is missing or empty")
-        if len(by_list[name]) > MAX_LIST_ENTRIES:
-            raise WordListError(
-                f"word list '{name}' has more than {MAX_LIST_ENTRIES} entries, too many to inline"
-            )
-    stop = tuple(r["word"] for r in sorted(by_list["stop"], key=lambda r: r["pos"]))
-    positive = frozenset(r["word"] for r in by_list["positive"])
-    negative = frozenset(r["word"] for r in by_list["negative"])
+    if counts["stop"] > MAX_LIST_ENTRIES:
+        raise WordListError(
+            f"word list 'stop' has {counts['stop']} entries, more than {MAX_LIST_ENTRIES} that may be inlined"
+        )
+    inline_polarity = max(counts["positive"], counts["negative"]) <= MAX_INLINE_ENTRIES
+    wanted = table if inline_polarity else table.where(F.col("list") == "stop")
+    rows = wanted.collect()
+    stop = tuple(r["word"] for r in sorted((r for r in rows if r["list"] == "stop"), key=lambda r: r["pos"]))
+    if not inline_polarity:
+        polar = table.where(F.col("list") != "stop").select("word", F.col("list").alias("polarity"))
+        return WordLists(stop=stop, positive=frozenset(), negative=frozenset(), polarity_table=polar)
+    positive = frozenset(r["word"] for r in rows if r["list"] == "positive")
+    negative = frozenset(r["word"] for r in rows if r["list"] == "negative")
     return WordLists(stop=stop, positive=positive, negative=negative)

@@ -165,17 +165,37 @@ def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("partition", "offset", "id", "text", "sentiment")
 
 
+def reencoded(messages: DataFrame) -> DataFrame:
+    """Messages whose value parses as JSON, written back compactly."""
+    doc = parse_json_document(F.col("value"))
+    return (
+        messages.select("partition", "offset", doc.alias("_doc"))
+        .where(F.col("_doc").isNotNull())
+        .select("partition", "offset", F.to_json("_doc").alias("value"))
+    )
+
+
+def start_console_preview(messages: DataFrame, checkpoint: str, n: int = 10):
+    """Print up to ``n`` re-encoded messages of every one-second micro-batch."""
+    return with_trigger(
+        reencoded(messages)
+        .select("value")
+        .writeStream.format("console")
+        .option("numRows", str(n))
+        .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    ).start()
+
+
 def preview_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Up to ``n`` re-encoded messages of every micro-batch, as a preview."""
+    """Up to ``n`` re-encoded messages of every micro-batch, as a preview.
+
+    The captured form of ``start_console_preview``: each micro-batch's sample
+    is kept in its own partition so that it can be read back.
+    """
 
     def sample(batch: DataFrame) -> DataFrame:
-        doc = parse_json_document(F.col("value"))
-        return (
-            batch.select("partition", "offset", doc.alias("_doc"))
-            .where(F.col("_doc").isNotNull())
-            .select("partition", "offset", F.to_json("_doc").alias("value"))
-            .limit(n)
-        )
+        return reencoded(batch).limit(n)
 
     result = _per_batch_table(table_stream(spark, data_dir, TOPIC), sample, fresh_dir(spark, "preview"))
     return result.select("batch_id", "partition", "offset", "value")

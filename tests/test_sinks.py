@@ -128,3 +128,17 @@ def test_summary_store_merge_is_idempotent_across_blocks(spark):
     store.merge(later, ["ts"])
     got = {r._id: r.user_name for r in store.read().collect()}
     assert got == {5: "b", block + 1: "c", 3 * block + 2: "d"}
+
+
+def test_large_polarity_lists_take_the_join_path(spark, monkeypatch):
+    from postflow.sources import lexicons
+
+    path = data_dir("sf0.01")
+    inlined_labels = bag(sentiment_jobs.sentiment_label(spark, path))
+    inlined_hits = bag(sentiment_jobs.lexicon_word_hits(spark, path))
+    inlined_batch = bag(sentiment_jobs.labelled_english(spark, path))
+    monkeypatch.setattr(lexicons, "MAX_INLINE_ENTRIES", 5)
+    assert not sentiment_jobs.word_lists(spark, path).inline
+    assert bag(sentiment_jobs.sentiment_label(spark, path)) == inlined_labels
+    assert bag(sentiment_jobs.lexicon_word_hits(spark, path)) == inlined_hits
+    assert bag(sentiment_jobs.batch_layer(spark, path)) == inlined_batch

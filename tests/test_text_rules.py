@@ -228,3 +228,21 @@ def test_created_text_must_fit_the_form(spark):
     ]
     got = apply(spark, lambda c: F.unix_seconds(parse_created(c)), values)
     assert got == [1772409832, 1772409832, None, None, None, None, None, None]
+
+
+def test_joined_scoring_equals_inlined_scoring(spark):
+    from postflow.operators import pipeline
+    from postflow.operators.sentiment import lexicon_scores_joined
+    from postflow.plans import sentiment_jobs
+    from postflow.sources import tables
+    from tests.conftest import data_dir
+    from tests.rows import multiset
+
+    path = data_dir("sf0.01")
+    lists = sentiment_jobs.word_lists(spark, path)
+    lines = sentiment_jobs._lines(spark, path).select("id", "text")
+    stop_free = pipeline.stop_free(lines, lists.stop)
+    inlined = lexicon_scores(stop_free, lists.positive, lists.negative)
+    joined = lexicon_scores_joined(stop_free, tables.polarity_words(spark, path))
+    assert joined.columns == inlined.columns
+    assert multiset(joined.collect()) == multiset(inlined.collect())
