@@ -87,24 +87,24 @@ def first_seen(summaries: DataFrame) -> DataFrame:
 
 
 def daily_growth(summaries: DataFrame) -> DataFrame:
-    """Per (tag, day): posts, the previous day's posts and their ratio.
+    """Per (tag, day): posts, the previous calendar day's posts and their ratio.
 
-    The previous day comes from an equi-join on (tag, day - 1), which spreads
-    evenly over tags and days instead of ordering each tag's history in one
-    window partition.
+    The lag runs over the daily counts, where a tag has at most one row per
+    day, so a window partition is bounded by the number of days, not by how
+    many posts use the tag.
     """
     daily = daily_counts(summaries)
-    prev = daily.select(
-        "hashtag", F.date_add("day", 1).alias("day"), F.col("n_posts").alias("prev_n")
-    )
-    joined = daily.join(prev, ["hashtag", "day"], "left")
-    prev_n = F.coalesce(F.col("prev_n"), F.lit(0)).cast("bigint")
-    return joined.select(
+    w = Window.partitionBy("hashtag").orderBy("day")
+    prev_day = F.lag("day").over(w)
+    prev_count = F.lag("n_posts").over(w)
+    prev_n = F.when(prev_day == F.date_sub(F.col("day"), 1), prev_count).otherwise(F.lit(0)).cast("bigint")
+    with_prev = daily.select("hashtag", "day", "n_posts", prev_n.alias("prev_n"))
+    return with_prev.select(
         "hashtag",
         "day",
         "n_posts",
-        prev_n.alias("prev_n"),
-        F.when(prev_n > 0, F.col("n_posts") / prev_n).alias("growth"),
+        "prev_n",
+        F.when(F.col("prev_n") > 0, F.col("n_posts") / F.col("prev_n")).alias("growth"),
     )
 
 
@@ -138,29 +138,26 @@ def location_counts(summaries: DataFrame) -> DataFrame:
 
 
 def user_activity(summaries: DataFrame) -> DataFrame:
-    """Per user: posts, tag uses, distinct tags and most used tag (ties by tag)."""
-    posts = summaries.groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.sum(F.size("hashtags")).cast("bigint").alias("n_tag_uses"),
-    )
-    uses = (
-        summaries.select("user_name", F.explode(tag_list(F.col("hashtags"))).alias("hashtag"))
-        .groupBy("user_name", "hashtag")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("user_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_distinct_tags"),
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("hashtag"))).alias("top"),
-        )
-    )
-    p, u = posts.alias("p"), uses.alias("u")
-    joined = p.join(u, F.col("p.user_name").eqNullSafe(F.col("u.user_name")), "left")
-    return joined.select(
-        F.col("p.user_name").alias("user_name"),
-        "n_posts",
-        "n_tag_uses",
-        F.coalesce(F.col("n_distinct_tags"), F.lit(0)).alias("n_distinct_tags"),
-        F.col("top.hashtag").alias("top_tag"),
+    """Per user: posts, tag uses, distinct tags and most used tag (ties by tag).
+
+    One pass: tags are exploded with their position, counted per (user, tag)
+    (a post is counted at its first tag), then rolled up per user. Both
+    aggregations are partial on the map side, so a very active user is never
+    gathered in one task. A null user name is a group of its own.
+    """
+    exploded = summaries.select(
+        "user_name", F.posexplode_outer(tag_list(F.col("hashtags"))).alias("pos", "hashtag")
+    )
+    per_tag = exploded.groupBy("user_name", "hashtag").agg(
+        F.count("hashtag").alias("n"),
+        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("firsts"),
+    )
+    top = F.min(F.when(F.col("hashtag").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("hashtag"))))
+    return per_tag.groupBy("user_name").agg(
+        F.sum("firsts").cast("bigint").alias("n_posts"),
+        F.sum("n").cast("bigint").alias("n_tag_uses"),
+        F.count("hashtag").alias("n_distinct_tags"),
+        top["hashtag"].alias("top_tag"),
     )
 
 
