@@ -99,7 +99,7 @@ def parse_json_document(value: Column) -> Column:
     return F.when(one, F.variant_get(doc, "$[0]", "variant"))
 
 
-# The valid-message rule stated in DuckDB SQL, as an independent reference
+# The valid-message rule stated in DuckDB SQL, as an independent statement
 # for tests: a statement over relation ``source`` (with a ``value`` column)
 # adding the post fields and ``reason`` (null for valid messages).
 def decoded_messages_sql(source: str) -> str:

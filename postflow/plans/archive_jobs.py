@@ -58,7 +58,7 @@ def archive_partition_by_day(spark: SparkSession, data_dir: str, output: str | N
     return spark.read.schema(_DAY_ARCHIVE_SCHEMA).parquet(path).select("value", "day")
 
 
-# DuckDB reference statements, for tests.
+# DuckDB statements of the same results, for tests.
 _DECODED = f"WITH dec AS ({decoded_messages_sql('archive_lines')})"
 
 ARCHIVE_SCAN_SQL = "SELECT value, run_file FROM archive_lines"

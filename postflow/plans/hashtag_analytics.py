@@ -87,7 +87,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_ops.heavy_hitters(merged_store(spark, data_dir))
 
 
-# DuckDB reference statements, for tests; ``store`` is the merged store.
+# DuckDB statements of the same results, for tests; ``store`` is the merged store.
 _TIMED = f"""WITH {MERGED_STORE_CTES},
 timed AS (SELECT *, {created_ts_sql('created')} AS ts FROM store),
 dtags AS (SELECT _id, ts, location, unnest(list_distinct(list_transform(hashtags, lambda h: h.hashtag))) AS hashtag

@@ -51,7 +51,7 @@ def parse_created_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference statements, for tests.
+# DuckDB statements of the same results, for tests.
 NORMALIZE_STATUSES_SQL = """
 SELECT id, replace(replace(text, chr(10), ' '), ':', '') AS text,
        strftime(created_at AT TIME ZONE 'UTC', '%a %b %d %H%M%S UTC %Y') AS created,

@@ -249,7 +249,7 @@ def batch_layer_incremental(
     return table.select("id", "text", "sentiment")
 
 
-# DuckDB reference statements, for tests. The fold is a list_reduce over the
+# DuckDB statements of the same results, for tests. The fold is a list_reduce over the
 # stop list in position order, with the cleaned text as the initial value.
 _CLEANED_SQL = f"""WITH dec AS ({decoded_messages_sql('archive_lines')}),
 cleaned AS (

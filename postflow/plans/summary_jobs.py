@@ -105,7 +105,7 @@ def speed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("status").isNotNull())
 
 
-# DuckDB reference statements, for tests. MERGED_STORE_CTES and
+# DuckDB statements of the same results, for tests. MERGED_STORE_CTES and
 # BACKFILL_CTES are common table expressions defining ``store`` (the merged
 # summary store) and ``backfill`` (summaries rebuilt from the archive).
 HASHTAG_STRUCTS_SQL = (

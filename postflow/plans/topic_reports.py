@@ -106,7 +106,7 @@ def top_users_by_posts(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return top.select(rank.cast("int").alias("rank"), "user_name", "n_posts")
 
 
-# DuckDB reference statements of the reports above, for tests. Each reads the
+# DuckDB statements of the same results as the reports above, for tests. Each reads the
 # tables as views named after them.
 _VALID = (
     f"WITH dec AS ({decoded_messages_sql('topic_messages')}), "

@@ -127,7 +127,7 @@ def speed_then_batch_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame
     return table_sink.read(spark, out)
 
 
-# DuckDB reference statements of the final stream results, for tests.
+# DuckDB statements of the final stream results, for tests.
 MESSAGE_STREAM_SOURCE_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_messages"""
 

@@ -201,7 +201,7 @@ def preview_stream(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return result.select("batch_id", "partition", "offset", "value")
 
 
-# DuckDB reference statements of the final stream results, for tests.
+# DuckDB statements of the final stream results, for tests.
 _TAG_USES_SQL = f"""WITH dec AS ({decoded_messages_sql('topic_messages')}),
 tagged AS (SELECT "timestamp",
                   CASE WHEN len(string_split(rtrim(text, ' '), ' ')) >= 2

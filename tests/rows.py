@@ -1,4 +1,4 @@
-"""Row normalisation for comparing Spark results with reference results."""
+"""Row normalisation for comparing Spark results with expected results."""
 
 from __future__ import annotations
 

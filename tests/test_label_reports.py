@@ -12,7 +12,7 @@ from postflow.operators import pipeline
 from postflow.plans import language_jobs, sentiment_jobs
 from postflow.sources import tables
 from tests.conftest import data_dir
-from tests.test_text_rules import reference_hashtags
+from tests.test_text_rules import plain_hashtags
 
 
 def labelled(spark, path):
@@ -24,7 +24,7 @@ def labelled(spark, path):
 def test_sentiment_reports_aggregate_the_labels(spark):
     path = data_dir("sf0.01")
     rows = labelled(spark, path)
-    by_tag = Counter((t, r.sentiment) for r in rows for t in set(reference_hashtags(r.raw_text)))
+    by_tag = Counter((t, r.sentiment) for r in rows for t in set(plain_hashtags(r.raw_text)))
     got = {(r.hashtag, r.sentiment): r.n for r in sentiment_jobs.sentiment_by_hashtag(spark, path).collect()}
     assert got == dict(by_tag)
     by_loc = Counter((r.location, r.sentiment) for r in rows)

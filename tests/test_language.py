@@ -10,7 +10,7 @@ from postflow.plans import language_jobs
 from tests.conftest import data_dir
 
 
-def reference_grams(text):
+def plain_grams(text):
     grams = []
     for w in regex.findall(r"\p{L}+", (text or "").lower()):
         padded = "_" + w + "_"
@@ -18,12 +18,12 @@ def reference_grams(text):
     return grams
 
 
-def test_trigrams_match_reference(spark):
+def test_trigrams_match_plain_python(spark):
     # Texts made up for this test, with several scripts, digits and emoji.
     texts = ["", None, "a", "Hello, a World!", "ÉTÉ été", "x1y2", "日本語 テキスト", "😀a😀b", "__a__", "İstanbul"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [list(r[0]) for r in df.select(trigrams(F.col("text"))).collect()]
-    assert got == [reference_grams(t) for t in texts]
+    assert got == [plain_grams(t) for t in texts]
 
 
 def test_profiles_sum_to_one(spark):
@@ -46,7 +46,7 @@ def test_detection_matches_brute_force(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     got = {r.i: r.lang for r in model.detect(df, key_cols=["i"]).collect()}
     for i, t in enumerate(texts):
-        grams = reference_grams(t)
+        grams = plain_grams(t)
         if not grams:
             assert got[i] == "unknown"
             continue

@@ -12,7 +12,7 @@ from postflow.sources import tables
 from tests.conftest import data_dir
 
 
-def reference_reason(value):
+def plain_reason(value):
     if value is None or value == "":
         return "empty"
     try:
@@ -30,11 +30,11 @@ def reference_reason(value):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_reasons_match_reference(spark, folder):
+def test_reasons_match_plain_python(spark, folder):
     path = data_dir(folder)
     topic = pd.read_parquet(f"{path}/topic_messages.parquet")
     want = {
-        (p, o): reference_reason(v) for p, o, v in zip(topic["partition"], topic["offset"], topic["value"])
+        (p, o): plain_reason(v) for p, o, v in zip(topic["partition"], topic["offset"], topic["value"])
     }
     got = {(r.partition, r.offset): r.reason for r in msg.reject_invalid(tables.topic_messages(spark, path)).collect()}
     assert got == {k: v for k, v in want.items() if v is not None}
@@ -69,7 +69,7 @@ def test_made_up_values(spark):
     got = {r.offset: r.reason for r in msg.reject_invalid(df).collect()}
     for i, (v, want) in enumerate(values):
         assert got.get(i) == want, v
-        assert reference_reason(v) == want, v
+        assert plain_reason(v) == want, v
 
 
 def test_fields_are_strings_or_null(spark):

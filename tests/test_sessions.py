@@ -8,7 +8,7 @@ import random
 from postflow.operators.sessions import sessions
 
 
-def reference_sessions(posts, gap_s):
+def plain_sessions(posts, gap_s):
     by_user = {}
     for u, t in posts:
         if u is not None and t is not None:
@@ -41,4 +41,4 @@ def test_hot_user_with_sessions_across_days(spark):
     posts += [(None, base)]
     df = spark.createDataFrame(posts, "user_name string, ts timestamp")
     got = {tuple(r) for r in sessions(df, "user_name", "ts", gap_s=1800).collect()}
-    assert got == reference_sessions(posts, 1800)
+    assert got == plain_sessions(posts, 1800)

@@ -61,7 +61,7 @@ def java_split_space(text: str) -> list[str]:
     return parts
 
 
-def reference_hashtags(text: str) -> list[str]:
+def plain_hashtags(text: str) -> list[str]:
     tokens = java_split_space(text)
     if len(tokens) < 2:
         return []
@@ -73,9 +73,9 @@ texts = st.text(alphabet=st.sampled_from(list("ab#é \t\n:,!1")), max_size=30)
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=30))
-def test_hashtags_match_reference(spark, values):
+def test_hashtags_match_plain_python(spark, values):
     got = apply(spark, hashtag_list, values)
-    assert [list(g) for g in got] == [reference_hashtags(v) for v in values]
+    assert [list(g) for g in got] == [plain_hashtags(v) for v in values]
 
 
 CLEAN_CASES = [
@@ -94,15 +94,15 @@ def test_clean_text_edge_cases(spark):
     assert apply(spark, clean_text, [c for c, _ in CLEAN_CASES]) == [w for _, w in CLEAN_CASES]
 
 
-def reference_clean(text: str) -> str:
+def plain_clean(text: str) -> str:
     kept = re.sub(r"[^a-zA-Z \t\n\x0b\x0c\r]", "", text)
     return kept.strip(" \t\n\x0b\x0c\r").lower()
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("aZé1 \t\x0b\r\n-#😀")), max_size=25), min_size=1, max_size=30))
-def test_clean_text_matches_reference(spark, values):
-    assert apply(spark, clean_text, values) == [reference_clean(v) for v in values]
+def test_clean_text_matches_plain_python(spark, values):
+    assert apply(spark, clean_text, values) == [plain_clean(v) for v in values]
 
 
 STOP_CASES = [
@@ -124,7 +124,7 @@ def test_stop_words_edge_cases(spark):
     assert got == [w for _, w in STOP_CASES]
 
 
-def reference_fold(text: str, stop_list) -> str:
+def plain_fold(text: str, stop_list) -> str:
     for w in stop_list:
         text = re.sub(r"\b " + w + r" \b", " ", text)
     return text
@@ -138,7 +138,7 @@ cleaned = st.text(alphabet=st.sampled_from(list("abcthexof \t")), max_size=30)
 @given(stop_words, st.lists(cleaned, min_size=1, max_size=20))
 def test_narrowed_fold_matches_full_fold(spark, stop_list, values):
     got = apply(spark, lambda c: remove_stop_words_expr(c, stop_list), values)
-    assert got == [reference_fold(v, stop_list) for v in values]
+    assert got == [plain_fold(v, stop_list) for v in values]
 
 
 def test_token_mode_drops_edges(spark):
