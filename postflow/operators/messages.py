@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postflow.functions.messages import decode_messages, is_json_object, parse_wrapped
 from postflow.functions.timefmt import parse_created
@@ -119,3 +120,39 @@ def unknown_fields(messages: DataFrame, known=POST_FIELDS) -> DataFrame:
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("n_messages"))
     )
+
+
+def offset_gaps(messages: DataFrame, bucket_size: int = 1_000_000) -> DataFrame:
+    """Ranges of offsets missing between the least and greatest of each partition.
+
+    The next present offset after each offset comes from a window over
+    (partition, offset bucket), which holds at most ``bucket_size`` rows, and,
+    for the last offset of a bucket, from the least offset of the partition's
+    next non-empty bucket, taken over a table of one row per bucket. So a
+    partition holding a large share of the log is never one window.
+    Returns ``(partition, gap_start, gap_end, n_missing)``.
+    """
+    present = messages.select("partition", "offset").where(
+        F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    ).distinct()
+    present = present.withColumn("b", F.floor(F.col("offset") / bucket_size))
+    buckets = present.groupBy("partition", "b").agg(F.min("offset").alias("first"))
+    next_first = buckets.select(
+        "partition",
+        "b",
+        F.lead("first").over(Window.partitionBy("partition").orderBy("b")).alias("next_bucket_first"),
+    )
+    in_bucket = Window.partitionBy("partition", "b").orderBy("offset")
+    nxt = present.withColumn("nxt", F.lead("offset").over(in_bucket)).join(
+        next_first, ["partition", "b"]
+    )
+    following = F.coalesce(F.col("nxt"), F.col("next_bucket_first"))
+    return (
+        nxt.where(following.isNotNull() & (following > F.col("offset") + 1))
+        .select(
+            "partition",
+            (F.col("offset") + 1).alias("gap_start"),
+            (following - 1).alias("gap_end"),
+        )
+        .withColumn("n_missing", F.col("gap_end") - F.col("gap_start") + 1)
+    )

@@ -187,3 +187,33 @@ def heavy_hitters(summaries: DataFrame, support: float = 0.0075) -> DataFrame:
     return counts.where(F.col("n") >= F.lit(support) * total).select(
         "hashtag", F.col("n").cast("double").alias("est_uses")
     )
+
+
+def trend_zscores(summaries: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Per (tag, hour with posts): the count's z-score against the trailing hours.
+
+    The baseline is the ``window_hours`` hours before, hours without posts
+    counting as zero; ``z`` is null when the baseline does not vary. The
+    window runs over hourly counts, so a partition holds at most one row per
+    hour of the tag's history, whatever the tag's volume.
+    """
+    hourly = hourly_counts(summaries).withColumn("t", F.unix_seconds("hour"))
+    w = Window.partitionBy("hashtag").orderBy("t").rangeBetween(-3600 * window_hours, -3600)
+    total = F.coalesce(F.sum("n_posts").over(w), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("n_posts") * F.col("n_posts")).over(w), F.lit(0))
+    with_base = hourly.select(
+        "hashtag",
+        "hour",
+        "n_posts",
+        (total / window_hours).alias("mean"),
+        (squares / window_hours).alias("mean_sq"),
+    )
+    std = F.sqrt(F.greatest(F.col("mean_sq") - F.col("mean") * F.col("mean"), F.lit(0.0)))
+    return with_base.select(
+        "hashtag",
+        "hour",
+        "n_posts",
+        F.col("mean").alias("baseline_mean"),
+        std.alias("baseline_std"),
+        F.when(std > 0, (F.col("n_posts") - F.col("mean")) / std).alias("z"),
+    )

@@ -77,6 +77,11 @@ def user_hashtag_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_ops.user_activity(merged_store(spark, data_dir))
 
 
+def hashtag_trend_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly hashtag counts scored against the tag's trailing 24 hours."""
+    return tag_ops.trend_zscores(merged_store(spark, data_dir), 24)
+
+
 def approx_distinct_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per hashtag."""
     return tag_ops.approx_users_per_tag(merged_store(spark, data_dir))
@@ -135,3 +140,16 @@ t AS (SELECT user_name, count(*) AS n_distinct_tags, arg_min(hashtag, (-n, hasht
       FROM c GROUP BY user_name)
 SELECT p.user_name, p.n_posts, p.n_tag_uses, coalesce(t.n_distinct_tags, 0) AS n_distinct_tags, t.top_tag
 FROM p LEFT JOIN t ON p.user_name IS NOT DISTINCT FROM t.user_name"""
+
+HASHTAG_TREND_ZSCORE_SQL = f"""{_TIMED},
+h AS (SELECT hashtag, date_trunc('hour', ts) AS hour, count(*) AS n_posts
+      FROM dtags WHERE ts IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT hashtag, hour, n_posts,
+             coalesce(sum(n_posts) OVER w, 0) / 24 AS baseline_mean,
+             coalesce(sum(n_posts * n_posts) OVER w, 0) / 24 AS mean_sq
+      FROM h WINDOW w AS (PARTITION BY hashtag ORDER BY hour
+                          RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)),
+s AS (SELECT *, sqrt(greatest(mean_sq - baseline_mean * baseline_mean, 0.0)) AS baseline_std FROM b)
+SELECT hashtag, hour AT TIME ZONE 'UTC' AS hour, n_posts, baseline_mean, baseline_std,
+       CASE WHEN baseline_std > 0 THEN (n_posts - baseline_mean) / baseline_std END AS z
+FROM s"""

@@ -132,6 +132,12 @@ def sentiment_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("location", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
+def sentiment_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment labels per user name, exactly as given (null is a group)."""
+    rows = labelled_english(spark, data_dir, keep=("user_name",))
+    return rows.groupBy("user_name", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+
+
 def sentiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment labels per UTC creation day."""
     rows = labelled_english(spark, data_dir, keep=("created",))

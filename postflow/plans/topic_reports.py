@@ -185,3 +185,15 @@ TOP_USERS_BY_POSTS_SQL = f"""{_DISTINCT}, c AS (
   SELECT user_name, count(*) AS n_posts FROM dp WHERE user_name IS NOT NULL GROUP BY user_name)
 SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, user_name) AS INTEGER) AS rank, user_name, n_posts
 FROM c ORDER BY n_posts DESC, user_name LIMIT 20"""
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offset ranges per topic partition, to catch lost messages."""
+    return msg.offset_gaps(tables.topic_messages(spark, data_dir))
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT "partition", "offset" FROM topic_messages
+           WHERE "partition" IS NOT NULL AND "offset" IS NOT NULL),
+n AS (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt FROM p)
+SELECT "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS n_missing
+FROM n WHERE nxt > "offset" + 1"""
