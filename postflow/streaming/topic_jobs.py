@@ -1,9 +1,10 @@
 """Streaming analytics over the post topic: dedup, windows, sentiment, preview.
 
-Windowed counts keep every window open (no row is dropped as late) and
-publish the complete result table after each micro-batch, overwriting the
-previous one; the watermarked variant instead emits each window once, when
-the watermark passes its end. Jobs that reuse batch logic per micro-batch
+Windowed counts keep every window open (no row is dropped as late); each
+micro-batch emits the windows it changed (update mode) and rewrites only the
+days of the result table those windows fall in. The watermarked variant
+instead emits each window once, when the watermark passes its end, and keeps
+no state for closed windows. Jobs that reuse batch logic per micro-batch
 (``foreachBatch``) write each batch into its own partition, replacing it on a
 replay, so their output is written exactly once.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from postflow.functions.messages import decoded_messages_sql, parse_json_document
 from postflow.functions.text import hashtag_list
@@ -22,7 +24,7 @@ from postflow.plans.sentiment_jobs import word_lists
 from postflow.schemas import POST_FIELDS
 from postflow.sources import tables
 from postflow.streaming.runner import drain, table_stream, with_trigger
-from postflow.workspace import fresh_dir
+from postflow.workspace import checkpoint_root, fresh_dir
 
 TOPIC = tables.TOPIC_MESSAGES
 
@@ -32,20 +34,57 @@ def _tag_uses(messages: DataFrame) -> DataFrame:
     return posts.select("timestamp", F.explode(hashtag_list(F.col("text"))).alias("hashtag"))
 
 
-def _complete_to_table(agg: DataFrame, root: str) -> DataFrame:
-    """Run a streaming aggregate to the end, publishing its complete result."""
+# At most this many days may be touched by one micro-batch of window updates.
+MAX_DAYS_PER_BATCH = 10_000
+
+
+def _updates_to_table(agg: DataFrame, keys: list[str], root: str) -> DataFrame:
+    """Run a windowed streaming aggregate to the end, keeping a result table.
+
+    The aggregate runs in update mode, so a micro-batch emits only windows
+    whose counts changed, with their current totals. The table is partitioned
+    by the UTC day of the window start; each micro-batch rewrites only the
+    days it touched (its rows replace the stored rows with the same keys), so
+    the write cost follows the batch, not the whole history. Replaying a
+    micro-batch rewrites the same rows.
+    """
+    spark = agg.sparkSession
     out = f"{root}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        rows = batch.select("*", F.to_date(F.col("window.start")).alias("_day")).persist()
+        try:
+            days = [r._day for r in rows.select("_day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
+            if not days:
+                return
+            if len(days) > MAX_DAYS_PER_BATCH:
+                raise ValueError(f"a micro-batch touched more than {MAX_DAYS_PER_BATCH} days")
+            merged = rows
+            try:
+                stored = spark.read.parquet(out).where(F.col("_day").isin(days))
+                kept = stored.join(rows.select(*keys), keys, "left_anti")
+                merged = rows.unionByName(kept.select(*rows.columns))
+            except AnalysisException:
+                pass
+            # Materialised before the overwrite, which replaces the folders read.
+            merged = merged.checkpoint()
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_day")
+                .parquet(out)
+            )
+        finally:
+            rows.unpersist()
 
+    checkpoint_root(spark)
     q = with_trigger(
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{root}/_checkpoint")
     ).start()
     drain(q)
-    return agg.sparkSession.read.parquet(out)
+    return spark.read.parquet(out).drop("_day")
 
 
 def hashtag_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +93,7 @@ def hashtag_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = uses.groupBy(F.window("timestamp", "1 hour"), "hashtag").agg(
         F.count(F.lit(1)).alias("n_uses")
     )
-    result = _complete_to_table(agg, fresh_dir(spark, "tag-tumbling"))
+    result = _updates_to_table(agg, ["window", "hashtag"], fresh_dir(spark, "tag-tumbling"))
     return result.select(F.col("window.start").alias("window_start"), "hashtag", "n_uses")
 
 
@@ -64,7 +103,7 @@ def hashtag_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = uses.groupBy(F.window("timestamp", "1 hour", "15 minutes"), "hashtag").agg(
         F.count(F.lit(1)).alias("n_uses")
     )
-    result = _complete_to_table(agg, fresh_dir(spark, "tag-sliding"))
+    result = _updates_to_table(agg, ["window", "hashtag"], fresh_dir(spark, "tag-sliding"))
     return result.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -79,7 +118,7 @@ def approx_distinct_posts_hourly(spark: SparkSession, data_dir: str, rsd: float
     agg = posts.groupBy(F.window("timestamp", "1 hour")).agg(
         F.approx_count_distinct("id", rsd).alias("n")
     )
-    result = _complete_to_table(agg, fresh_dir(spark, "posts-hourly"))
+    result = _updates_to_table(agg, ["window"], fresh_dir(spark, "posts-hourly"))
     return result.select(
         F.col("window.start").alias("window_start"), F.col("n").cast("double").alias("n_ids_est")
     )

@@ -106,3 +106,26 @@ def test_preview_keeps_at_most_ten_per_batch(spark):
     rows = topic_jobs.preview_stream(spark, data_dir("sf0.001")).collect()
     per_batch = Counter(r.batch_id for r in rows)
     assert rows and all(n <= 10 for n in per_batch.values())
+
+
+def test_window_updates_merge_across_micro_batches(spark):
+    from postflow.sinks.messages import replay_folder
+
+    path = data_dir("sf0.01")
+    root = fresh_dir(spark, "window-merge-test")
+    topic = tables.topic_messages(spark, path)
+    # Each file holds a range of one topic partition spanning the whole time
+    # range, so every later micro-batch updates windows stored by earlier ones.
+    replay_folder(topic, f"{root}/replay", 6)
+    stream = folder_stream(spark, f"{root}/replay", max_files_per_trigger=1)
+    uses = topic_jobs._tag_uses(stream)
+    agg = uses.groupBy(F.window("timestamp", "1 hour"), "hashtag").agg(F.count(F.lit(1)).alias("n_uses"))
+    got = topic_jobs._updates_to_table(agg, ["window", "hashtag"], f"{root}/out")
+    batch = topic_jobs._tag_uses(topic).groupBy(F.window("timestamp", "1 hour"), "hashtag").agg(
+        F.count(F.lit(1)).alias("n_uses")
+    )
+    assert bag_of(got) == bag_of(batch)
+
+
+def bag_of(df):
+    return Counter(norm(r) for r in df.select(F.col("window.start"), "hashtag", "n_uses").collect())
