@@ -73,7 +73,7 @@ class LanguageModel:
     def __init__(self, profiles: DataFrame):
         stats = profiles.groupBy("lang").agg(
             F.sum(F.col("freq") * F.col("freq")).alias("q2"), F.count(F.lit(1)).alias("n_grams")
-        ).orderBy("lang").collect()
+        ).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
         if len(stats) > MAX_LANGUAGES:
             raise ValueError(f"{len(stats)} languages exceed the limit of {MAX_LANGUAGES}")
         self.langs = [r["lang"] for r in stats]
