@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 from postflow.operators.messages import offset_gaps
-from postflow.plans import hashtag_analytics, sentiment_jobs, summary_jobs, topic_reports
+from postflow.plans import hashtag_analytics, sentiment_jobs, topic_reports
 from tests.conftest import data_dir
 
 

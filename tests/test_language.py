@@ -5,7 +5,7 @@ from __future__ import annotations
 import regex
 from pyspark.sql import functions as F
 
-from postflow.operators.language import LanguageModel, fit_profiles, trigrams
+from postflow.operators.language import LanguageModel, trigrams
 from postflow.plans import language_jobs
 from tests.conftest import data_dir
 
