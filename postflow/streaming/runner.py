@@ -30,6 +30,16 @@ def drain(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
+def stored_table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Any stored table ``<data_dir>/<name>.parquet`` read as a stream with ``schema``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(data_dir)
+
+
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -129,3 +129,18 @@ def test_window_updates_merge_across_micro_batches(spark):
 
 def bag_of(df):
     return Counter(norm(r) for r in df.select(F.col("window.start"), "hashtag", "n_uses").collect())
+
+
+def test_streamed_feed_publishes_the_same_messages(spark):
+    from postflow.plans import ingest_jobs
+    from postflow.schemas import STATUS_SCHEMA
+    from postflow.streaming.runner import stored_table_stream
+
+    path = data_dir("sf0.01")
+    root = fresh_dir(spark, "feed-stream-test")
+    statuses = stored_table_stream(spark, path, tables.FEED_STATUSES, STATUS_SCHEMA)
+    q = ingest_jobs.publish_feed_stream(statuses, f"{root}/messages", f"{root}/_checkpoint")
+    drain(q)
+    streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/messages").select("key", "value").collect())
+    batch = Counter(tuple(r) for r in ingest_jobs.ingest_statuses_to_topic(spark, path).collect())
+    assert streamed == batch
