@@ -1,9 +1,9 @@
 """Graph algorithms over a vertex table and an undirected edge table.
 
-Both run as iterated DataFrame joins and aggregations. Lineage is cut with
-``DataFrame.checkpoint()`` (reliable, in the session's checkpoint folder)
-every few rounds, so a lost executor recomputes at most those rounds and
-query plans stay small.
+Both run as iterated DataFrame joins and aggregations. Lineage is cut with a
+reliable checkpoint in the session's checkpoint folder every few rounds
+(``workspace.reliable_checkpoint``), so a lost executor recomputes at most
+those rounds and query plans stay small.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.workspace import checkpoint_root
+from postflow.workspace import reliable_checkpoint
 
 
 def _both_directions(edges: DataFrame, a: str, b: str, *extra: str) -> DataFrame:
@@ -29,18 +29,17 @@ def connected_components(
     itself and its neighbours, until no label changes. Rounds are bounded by
     the graph diameter. Returns ``(vertex, component)``.
     """
-    checkpoint_root(vertices.sparkSession)
-    adj = _both_directions(edges, a, b).distinct().checkpoint()
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct().checkpoint()
+    adj = reliable_checkpoint(_both_directions(edges, a, b).distinct())
+    labels = reliable_checkpoint(vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct())
     for _ in range(max_rounds):
         offers = adj.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), F.col("label").alias("offer")
         )
         best = offers.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        new = (
-            labels.join(best, "vertex", "left")
-            .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
+        new = reliable_checkpoint(
+            labels.join(best, "vertex", "left").select(
+                "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
+            )
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(
             F.col("label") != F.col("old")
@@ -58,7 +57,7 @@ def weighted_pagerank(
     b: str = "tag_b",
     weight: str = "n_posts",
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-11,
     max_rounds: int = 400,
     rounds_per_checkpoint: int = 10,
 ) -> DataFrame:
@@ -68,13 +67,17 @@ def weighted_pagerank(
     + sum of ranks of vertices without edges / N), with W(u) the total edge
     weight of u. Vertices without edges all hold the same rank, whose fixed
     point is closed-form, so each round is one join and one aggregation over
-    the edges. Rounds stop when no rank moves by more than ``tol``.
+    the edges. Every ``rounds_per_checkpoint`` rounds the ranks are
+    checkpointed and the largest change is measured; iteration stops when no
+    rank moved by more than ``tol`` in a round, which bounds the remaining
+    error by about ``tol * d / (1 - d)``.
     """
-    checkpoint_root(vertices.sparkSession)
     vs = vertices.select("vertex").distinct()
     adj = _both_directions(edges, a, b, weight).groupBy("src", "dst").agg(F.sum(weight).alias("w"))
     out_w = adj.groupBy("src").agg(F.sum("w").alias("total_w"))
-    adj = adj.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("share")).checkpoint()
+    adj = reliable_checkpoint(
+        adj.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("share"))
+    )
     connected = adj.select(F.col("src").alias("vertex")).distinct()
     n = vs.count()
     n_conn = connected.count()
@@ -85,7 +88,7 @@ def weighted_pagerank(
     # Fixed point of the shared rank r of edgeless vertices: r = t + d*n_d*r/N.
     r_dangling = teleport / (1.0 - damping * n_dangling / n)
     base = teleport + damping * n_dangling * r_dangling / n
-    ranks = connected.select("vertex", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = reliable_checkpoint(connected.select("vertex", F.lit(1.0 / n).alias("rank")))
     for _ in range(max(1, max_rounds // rounds_per_checkpoint)):
         prev = ranks
         for _ in range(rounds_per_checkpoint):
@@ -95,7 +98,7 @@ def weighted_pagerank(
             ranks = contrib.select(
                 F.col("dst").alias("vertex"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank")
             )
-        ranks = ranks.checkpoint()
+        ranks = reliable_checkpoint(ranks)
         delta = (
             ranks.join(prev.withColumnRenamed("rank", "old"), "vertex")
             .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"))

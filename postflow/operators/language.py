@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.workspace import checkpoint_root
+from postflow.workspace import reliable_checkpoint
 
 UNKNOWN = "unknown"
 # Profiles up to this many (lang, gram) rows are broadcast to the join.
@@ -84,8 +84,7 @@ class LanguageModel:
         )
         # Materialised once in the checkpoint folder: every detection reuses
         # it, and its lineage back to the samples is cut.
-        checkpoint_root(profiles.sparkSession)
-        self.wide = wide.checkpoint()
+        self.wide = reliable_checkpoint(wide)
 
     def _profile_side(self) -> DataFrame:
         if self.n_profile_rows <= BROADCAST_PROFILE_ROWS:
@@ -117,11 +116,8 @@ class LanguageModel:
             keyed = df.repartition(*[F.col(c) for c in key])
         else:
             key = ["_row"]
-            checkpoint_root(df.sparkSession)
-            keyed = (
-                df.withColumn("_row", F.monotonically_increasing_id())
-                .repartition(F.col("_row"))
-                .checkpoint()
+            keyed = reliable_checkpoint(
+                df.withColumn("_row", F.monotonically_increasing_id()).repartition(F.col("_row"))
             )
         counts = (
             keyed.select(*key, F.explode(trigrams(F.col(text_col))).alias("gram"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.literals import is_in
 from postflow.functions.text import score_tokens
+from postflow.workspace import reliable_checkpoint
 
 
 def _count_in(tokens: Column, words) -> Column:
@@ -52,14 +53,11 @@ def lexicon_scores_joined(
     back. Rows are keyed as in ``LanguageModel.detect``: by ``key_cols``, or
     by a generated id on checkpointed rows.
     """
-    from postflow.workspace import checkpoint_root
-
     if key_cols:
         key, keyed = list(key_cols), df
     else:
-        checkpoint_root(df.sparkSession)
         key = ["_row"]
-        keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+        keyed = reliable_checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
     entries = (
         polarity.select("word", "polarity")
         .distinct()

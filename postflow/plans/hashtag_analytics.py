@@ -14,6 +14,7 @@ from postflow.functions.timefmt import created_ts_sql
 from postflow.operators import graph
 from postflow.operators import tags as tag_ops
 from postflow.plans.summary_jobs import MERGED_STORE_CTES, merged_store
+from postflow.workspace import reliable_checkpoint
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +48,15 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tag_graph(spark: SparkSession, data_dir: str):
+    """Vertices and weighted edges of the tag graph, materialised once.
+
+    The iterative algorithms read them in every round; checkpointing them
+    keeps the merge of the store from being recomputed by each round's job.
+    """
     store = merged_store(spark, data_dir)
     vertices = tag_ops.distinct_tags(store).select(F.col("hashtag").alias("vertex")).distinct()
     edges = tag_ops.cooccurrence(store)
-    return vertices, edges
+    return reliable_checkpoint(vertices), reliable_checkpoint(edges)
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from postflow.plans.sentiment_jobs import word_lists
 from postflow.schemas import POST_FIELDS
 from postflow.sources import tables
 from postflow.streaming.runner import drain, table_stream, with_trigger
-from postflow.workspace import checkpoint_root, fresh_dir
+from postflow.workspace import fresh_dir, reliable_checkpoint
 
 TOPIC = tables.TOPIC_MESSAGES
 
@@ -67,7 +67,7 @@ def _updates_to_table(agg: DataFrame, keys: list[str], root: str) -> DataFrame:
             except AnalysisException:
                 pass
             # Materialised before the overwrite, which replaces the folders read.
-            merged = merged.checkpoint()
+            merged = reliable_checkpoint(merged)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -77,7 +77,6 @@ def _updates_to_table(agg: DataFrame, keys: list[str], root: str) -> DataFrame:
         finally:
             rows.unpersist()
 
-    checkpoint_root(spark)
     q = with_trigger(
         agg.writeStream.outputMode("update")
         .foreachBatch(publish)
