@@ -144,3 +144,17 @@ def test_streamed_feed_publishes_the_same_messages(spark):
     streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/messages").select("key", "value").collect())
     batch = Counter(tuple(r) for r in ingest_jobs.ingest_statuses_to_topic(spark, path).collect())
     assert streamed == batch
+
+
+def test_watermarked_windows_emit_final_counts(spark):
+    path = data_dir("sf0.01")
+    got = {
+        (r.window_start, r.hashtag): (r.window_end, r.n_uses)
+        for r in topic_jobs.hashtag_windows_watermarked(spark, path).collect()
+    }
+    batch = topic_jobs._tag_uses(tables.topic_messages(spark, path)).groupBy(
+        F.window("timestamp", "1 hour"), "hashtag"
+    ).agg(F.count(F.lit(1)).alias("n_uses"))
+    want = {(r.window.start, r.hashtag): (r.window.end, r.n_uses) for r in batch.collect()}
+    assert got and set(got) <= set(want)
+    assert all(got[k] == want[k] for k in got)
