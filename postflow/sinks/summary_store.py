@@ -59,6 +59,7 @@ class SummaryStore:
         (
             summaries.select(*SUMMARY_COLUMNS)
             .withColumn("id_block", id_block(F.col("_id")))
+            .sortWithinPartitions("id_block", "_id")
             .write.mode("append")
             .partitionBy("id_block")
             .parquet(self.path)
@@ -87,10 +88,24 @@ class SummaryStore:
             return None
 
     def _unstored(self, one_per_id: DataFrame) -> DataFrame:
-        touched = one_per_id.select("id_block").distinct().limit(MAX_PRUNED_BLOCKS + 1)
-        blocks = [r.id_block for r in touched.collect()]
-        stored = self._stored_ids(blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None)
+        touched = (
+            one_per_id.groupBy("id_block")
+            .agg(F.min("_id").alias("lo"), F.max("_id").alias("hi"))
+            .limit(MAX_PRUNED_BLOCKS + 1)
+            .collect()
+        )
+        pruned = len(touched) <= MAX_PRUNED_BLOCKS
+        stored = self._stored_ids([r.id_block for r in touched] if pruned else None)
         if stored is not None:
+            if pruned and touched:
+                # Rows are stored sorted by id, so this range skips most row
+                # groups of the touched blocks through their min/max statistics.
+                in_range = F.lit(False)
+                for r in touched:
+                    in_range = in_range | (
+                        (F.col("id_block") == r.id_block) & F.col("_id").between(r.lo, r.hi)
+                    )
+                stored = stored.where(in_range)
             one_per_id = one_per_id.join(
                 stored.select("_id", "id_block"), ["_id", "id_block"], "left_anti"
             )
@@ -113,8 +128,8 @@ class SummaryStore:
         candidates = self._one_per_id(summaries, order_cols).persist()
         try:
             rows = self._unstored(candidates)
-            rows.select(*SUMMARY_COLUMNS, "id_block").write.mode("append").partitionBy(
-                "id_block"
-            ).parquet(self.path)
+            rows.select(*SUMMARY_COLUMNS, "id_block").sortWithinPartitions("id_block", "_id").write.mode(
+                "append"
+            ).partitionBy("id_block").parquet(self.path)
         finally:
             candidates.unpersist()
