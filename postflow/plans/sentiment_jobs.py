@@ -24,7 +24,7 @@ from postflow.sinks import tables as table_sink
 from postflow.sinks.incremental import FileIncrementalTable
 from postflow.sources import tables
 from postflow.sources.archive import run_file_number
-from postflow.sources.lexicons import load_word_lists
+from postflow.sources.lexicons import load_stop_list, load_word_lists
 from postflow.workspace import fresh_dir
 
 
@@ -39,6 +39,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_archive_lines(tables.archive_lines(spark, data_dir))
 
 
+def stop_list(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """The validated, ordered stop list (for jobs that need no polarity list)."""
+    return load_stop_list(tables.stop_words(spark, data_dir))
+
+
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived post text reduced to lower-case ASCII letters and white space."""
     return pipeline.cleaned(_lines(spark, data_dir)).select("id", "text")
@@ -46,15 +51,14 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned archive text with the ordered stop list applied as patterns."""
-    lists = word_lists(spark, data_dir)
-    return pipeline.stop_free(_lines(spark, data_dir).select("id", "text"), lists.stop)
+    return pipeline.stop_free(_lines(spark, data_dir).select("id", "text"), stop_list(spark, data_dir))
 
 
 def remove_stop_words_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned archive text without any token equal to a stop-list entry."""
-    lists = word_lists(spark, data_dir)
+    stops = stop_list(spark, data_dir)
     return pipeline.cleaned(_lines(spark, data_dir)).select(
-        "id", remove_stop_tokens_expr(F.col("text"), lists.stop).alias("text")
+        "id", remove_stop_tokens_expr(F.col("text"), stops).alias("text")
     )
 
 
@@ -147,12 +151,12 @@ def sentiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of English archived posts after cleaning and stop-word removal."""
-    lists = word_lists(spark, data_dir)
+    stops = stop_list(spark, data_dir)
     english = language_model(spark, data_dir).detect(
         _lines(spark, data_dir).select("id", "text")
     ).where(F.col("lang") == "en")
     toks = words(F.col("text"))
-    stop_free = pipeline.stop_free(english.select("id", "text"), lists.stop)
+    stop_free = pipeline.stop_free(english.select("id", "text"), stops)
     # Every occurrence counts once towards n, every distinct token of a line
     # once towards n_lines; one shuffle serves both.
     marks = F.concat(

@@ -107,3 +107,20 @@ def load_word_lists(stop_words: DataFrame | None, polarity_words: DataFrame | No
     positive = frozenset(r["word"] for r in rows if r["list"] == "positive")
     negative = frozenset(r["word"] for r in rows if r["list"] == "negative")
     return WordLists(stop=stop, positive=positive, negative=negative)
+
+
+def load_stop_list(stop_words: DataFrame | None) -> tuple[str, ...]:
+    """Validate the stop list alone and bring it to the driver, in order."""
+    if stop_words is None:
+        raise WordListError("word list 'stop' is missing")
+    rows = (
+        stop_words.where(F.col("word").isNotNull())
+        .select("pos", "word")
+        .limit(MAX_LIST_ENTRIES + 1)
+        .collect()
+    )
+    if not rows:
+        raise WordListError("word list 'stop' is missing or empty")
+    if len(rows) > MAX_LIST_ENTRIES:
+        raise WordListError(f"word list 'stop' has more than {MAX_LIST_ENTRIES} entries, too many to inline")
+    return tuple(r["word"] for r in sorted(rows, key=lambda r: r["pos"]))

@@ -142,3 +142,13 @@ def test_large_polarity_lists_take_the_join_path(spark, monkeypatch):
     assert bag(sentiment_jobs.sentiment_label(spark, path)) == inlined_labels
     assert bag(sentiment_jobs.lexicon_word_hits(spark, path)) == inlined_hits
     assert bag(sentiment_jobs.batch_layer(spark, path)) == inlined_batch
+
+
+def test_stop_only_jobs_need_only_the_stop_list(spark):
+    from postflow.sources.lexicons import load_stop_list
+
+    path = data_dir("sf0.001")
+    stop = tables.stop_words(spark, path)
+    assert load_stop_list(stop)[0] == stop.orderBy("pos").first().word
+    with pytest.raises(WordListError, match="stop"):
+        load_stop_list(stop.where("false"))

@@ -38,7 +38,7 @@ def test_reserialized_json_is_the_same_document(spark, folder):
 
 def test_term_frequencies_count_english_tokens(spark):
     path = data_dir("sf0.01")
-    stop = sentiment_jobs.word_lists(spark, path).stop
+    stop = sentiment_jobs.stop_list(spark, path)
     n, lines = Counter(), Counter()
     for r in language_jobs.english_filter(spark, path).collect():
         tokens = [t for t in re.split(r"\s+", plain_fold(plain_clean(r.text), stop)) if t]
