@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.operators import messages as msg
@@ -84,3 +85,52 @@ def start_speed_layer(
         available_now,
     ).start()
     return [archive_q, rejects_q, summary_q]
+
+
+def start_speed_layer_single_pass(
+    spark: SparkSession,
+    messages: DataFrame,
+    paths: SpeedLayerPaths,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """The speed layer as one streaming query that reads each message once.
+
+    Each micro-batch is persisted and written three ways: its non-null values
+    as text lines and its rejects, each into the batch's own ``batch_id``
+    partition (dynamic overwrite, so a replayed batch replaces rather than
+    repeats its lines), and its summaries merged into the store. Compared
+    with ``start_speed_layer`` this reads the topic once instead of three
+    times, at the cost of coupling the three outputs to one query.
+    """
+    store = SummaryStore(spark, paths.store)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            tag = F.lit(batch_id).alias("batch_id")
+            (
+                batch.where(F.col("value").isNotNull())
+                .select("value", tag)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .text(paths.archive)
+            )
+            (
+                msg.reject_invalid(batch)
+                .select("*", tag)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(paths.rejects)
+            )
+            store.merge(topic_summaries(batch), MESSAGE_ORDER)
+        finally:
+            batch.unpersist()
+
+    return with_trigger(
+        messages.writeStream.foreachBatch(process).option(
+            "checkpointLocation", paths.checkpoint("single_pass")
+        ),
+        available_now,
+    ).start()

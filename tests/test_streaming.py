@@ -158,3 +158,26 @@ def test_watermarked_windows_emit_final_counts(spark):
     want = {(r.window.start, r.hashtag): (r.window.end, r.n_uses) for r in batch.collect()}
     assert got and set(got) <= set(want)
     assert all(got[k] == want[k] for k in got)
+
+
+def test_single_pass_speed_layer_matches_three_queries(spark):
+    from postflow.sinks.messages import replay_folder
+    from postflow.streaming.speed_layer import start_speed_layer_single_pass
+
+    path = data_dir("sf0.01")
+    root = fresh_dir(spark, "single-pass-test")
+    topic = tables.topic_messages(spark, path)
+    replay_folder(topic, f"{root}/replay", 4)
+    paths = SpeedLayerPaths(root)
+    SummaryStore(spark, paths.store).seed(tables.stored_summaries(spark, path))
+    stream = folder_stream(spark, f"{root}/replay", max_files_per_trigger=1)
+    drain(start_speed_layer_single_pass(spark, stream, paths))
+    drain(start_speed_layer_single_pass(spark, folder_stream(spark, f"{root}/replay"), paths))
+
+    archive = spark.read.text(paths.archive).select("value").collect()
+    assert _values(archive) == Counter(r.value for r in topic.where(F.col("value").isNotNull()).collect())
+    rejects = spark.read.parquet(paths.rejects).drop("batch_id")
+    assert Counter(norm(r) for r in rejects.collect()) == Counter(norm(r) for r in msg.reject_invalid(topic).collect())
+    store = SummaryStore(spark, paths.store).read()
+    assert store.count() == store.select("_id").distinct().count()
+    assert {r._id for r in store.collect()} == {r._id for r in summary_jobs.merged_store(spark, path).collect()}
