@@ -12,11 +12,7 @@ import tempfile
 import time
 
 import pytest
-
-os.environ["TZ"] = "UTC"
-time.tzset()
-
-from pyspark.sql import SparkSession  # noqa: E402
+from pyspark.sql import SparkSession
 
 TABLES = (
     "feed_statuses",
@@ -35,6 +31,10 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Collected timestamps are rendered in the process time zone; tests
+    # compare them as UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     session = (
         SparkSession.builder.master("local[*]")
         .appName("postflow-tests")
