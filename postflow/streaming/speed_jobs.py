@@ -23,7 +23,11 @@ from postflow.sources import tables
 from postflow.sources.archive import text_archive
 from postflow.sources.topic import folder_stream
 from postflow.streaming.runner import drain, table_stream, with_trigger
-from postflow.streaming.speed_layer import SpeedLayerPaths, start_speed_layer
+from postflow.streaming.speed_layer import (
+    SpeedLayerPaths,
+    start_speed_layer,
+    start_speed_layer_single_pass,
+)
 from postflow.workspace import fresh_dir
 
 TOPIC = tables.TOPIC_MESSAGES
@@ -71,6 +75,16 @@ def speed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return SummaryStore(spark, paths.store).read()
 
 
+def speed_layer_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary store after the single-pass speed layer processed the topic.
+
+    Same result as ``speed_layer``, with each message read once by one query.
+    """
+    paths = _seeded(spark, data_dir, fresh_dir(spark, "speed-single-pass"))
+    drain(start_speed_layer_single_pass(spark, table_stream(spark, data_dir, TOPIC), paths))
+    return SummaryStore(spark, paths.store).read()
+
+
 def _wait_for_progress(queries: list[StreamingQuery], timeout_s: float = 300.0) -> None:
     deadline = time.time() + timeout_s
     while time.time() < deadline:

@@ -181,3 +181,9 @@ def test_single_pass_speed_layer_matches_three_queries(spark):
     store = SummaryStore(spark, paths.store).read()
     assert store.count() == store.select("_id").distinct().count()
     assert {r._id for r in store.collect()} == {r._id for r in summary_jobs.merged_store(spark, path).collect()}
+
+
+def test_single_pass_query_equals_speed_layer(spark):
+    path = data_dir("sf0.001")
+    got = {r._id for r in speed_jobs.speed_layer_single_pass(spark, path).collect()}
+    assert got == {r._id for r in summary_jobs.merged_store(spark, path).collect()}
