@@ -21,33 +21,35 @@ def _both_directions(edges: DataFrame, a: str, b: str, *extra: str) -> DataFrame
 
 
 def connected_components(
-    vertices: DataFrame, edges: DataFrame, a: str = "tag_a", b: str = "tag_b", max_rounds: int = 200
+    vertices: DataFrame, edges: DataFrame, a: str = "tag_a", b: str = "tag_b"
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
-    Min-label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours, until no label changes. Rounds are bounded by
-    the graph diameter. Returns ``(vertex, component)``.
+    Every edge points from its larger end to its smaller one. A round first
+    links each vertex's larger neighbours, then its smaller ones, to the least
+    vertex around it. Components shrink towards stars around their least vertex
+    in a number of rounds that grows with the logarithm of their size, however
+    long their paths are. It ends when a round changes nothing. Returns
+    ``(vertex, component)``.
     """
-    adj = reliable_checkpoint(_both_directions(edges, a, b).distinct())
-    labels = reliable_checkpoint(vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offers = adj.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        new = reliable_checkpoint(
-            labels.join(best, "vertex", "left").select(
-                "vertex", F.least("label", F.coalesce("offer", "label")).alias("label")
-            )
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "vertex").where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+    ends = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    links, before = reliable_checkpoint(ends.distinct()), None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = _both_directions(links, "u", "v")
+        least = both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("src", "m"))
+        up = both.where("dst > src").join(least, "src").select(F.col("dst").alias("u"), F.col("m").alias("v")).distinct()
+        root = up.groupBy("u").agg(F.min("v").alias("m"))
+        down = up.join(root, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = reliable_checkpoint(down.unionByName(root.withColumnRenamed("m", "v")).distinct())
+    stars = links.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+    return vertices.select("vertex").distinct().join(stars, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    hashed = F.xxhash64("u", "v").cast("decimal(38,0)")
+    return tuple(links.agg(F.count("*"), F.sum(hashed)).first())
 
 
 def weighted_pagerank(
@@ -58,7 +60,6 @@ def weighted_pagerank(
     weight: str = "n_posts",
     damping: float = 0.85,
     tol: float = 1e-11,
-    max_rounds: int = 400,
     rounds_per_checkpoint: int = 10,
 ) -> DataFrame:
     """PageRank over undirected weighted edges; returns ``(vertex, rank)``.
@@ -89,7 +90,7 @@ def weighted_pagerank(
     r_dangling = teleport / (1.0 - damping * n_dangling / n)
     base = teleport + damping * n_dangling * r_dangling / n
     ranks = reliable_checkpoint(connected.select("vertex", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max(1, max_rounds // rounds_per_checkpoint)):
+    while True:
         prev = ranks
         for _ in range(rounds_per_checkpoint):
             contrib = adj.join(ranks.withColumnRenamed("vertex", "src"), "src").groupBy("dst").agg(
