@@ -31,8 +31,8 @@ SIMILARITY = 0.8
 #: At similarity 0.8, a pair shares a band with a chance of 1 - (1 - 0.8^8)^48 = 0.9998.
 BANDS, ROWS = 48, 8
 REGISTERS = BANDS * ROWS
-#: Registers that may differ between documents of the similarity sought: five deviations over the mean.
-DIFFERING = int(REGISTERS * (1 - SIMILARITY) + 5 * (REGISTERS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
+#: Registers that may differ between documents of the similarity sought: four deviations over the mean.
+DIFFERING = int(REGISTERS * (1 - SIMILARITY) + 4 * (REGISTERS * SIMILARITY * (1 - SIMILARITY)) ** 0.5)
 #: Bits kept of each register to estimate similarity before texts are compared.
 PLANES, PLANE_LONGS = 3, REGISTERS // 64
 
@@ -108,54 +108,51 @@ def _may_be_similar(x: str, y: str):
     return differing <= DIFFERING
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(x, y)`` whose shingle sets have a Jaccard similarity of at least SIMILARITY."""
-    ids = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(ids, "doc_id").select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text").alias("s"))
-    sets = reliable_checkpoint(sets)
-    both = pairs.join(sets.select(F.col("doc_id").alias("x"), F.col("s").alias("sx")), "x").join(sets.select(F.col("doc_id").alias("y"), F.col("s").alias("sy")), "y")
+    of_x, of_y = (sets.select(F.col("doc_id").alias(c), F.col("s").alias(f"s{c}")) for c in "xy")
+    both = pairs.join(of_x, "x").join(of_y, "y")
     common = F.size(F.array_intersect("sx", "sy"))
     return both.where(common >= SIMILARITY * (F.size("sx") + F.size("sy") - common)).select("x", "y")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, class_id, n_links)``: each document's class, named by its least id.
+    """``(doc_id, class_id)``: each document's class, named by its least id.
 
     A class is a connected component of documents whose shingle sets have a
     Jaccard similarity of at least 0.8. Words are compared in lower case without
     punctuation. A null text or one without a word is a class of its own.
-    ``n_links`` counts the similar pairs found with *different* texts; copies
-    add none.
+    ``doc_id`` is unique and not null; columns but it and ``text`` aren't used.
     """
     signed = docs.select("doc_id", F.arrow_udf(_signed, _SIGNATURE)("text").alias("s")).select("doc_id", "s.*")
     signed = reliable_checkpoint(signed)
     texts = signed.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("rep"))
     copies = signed.select("doc_id", "a", "b").join(texts, ["a", "b"], "left").select("doc_id", F.coalesce("rep", "doc_id").alias("rep"))
     distinct = signed.join(texts.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Dealt out once, for both the grouping and the join. Another member leads
+    # in each bucket, so that a document meets many others of a large group.
+    buckets = distinct.select("doc_id", F.explode("bands").alias("bucket")).repartition("bucket")
+    leads = F.min(F.col("doc_id").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
+    shared = buckets.groupBy("bucket").agg(leads.alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = reliable_checkpoint(buckets.join(shared, "bucket"))
+    near = reliable_checkpoint(members.select(F.col("doc_id").alias("vertex")).distinct())
     planes = distinct.select("doc_id", "planes")
+    candidates = docs.select("doc_id", "text").join(near.select(F.col("vertex").alias("doc_id")), "doc_id", "left_semi")
+    sets = reliable_checkpoint(candidates.select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text").alias("s")))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        near = pairs.join(planes.alias("p"), F.col("x") == F.col("p.doc_id")).join(planes.alias("q"), F.col("y") == F.col("q.doc_id"))
-        return reliable_checkpoint(_verified(reliable_checkpoint(near.where(_may_be_similar("p", "q")).select("x", "y")), docs))
-
-    links = similar(members.where("doc_id != x").select("x", F.col("doc_id").alias("y")).distinct())
-    near = members.select(F.col("doc_id").alias("vertex")).distinct()
+    led = members.where("doc_id != x").select(F.least("x", "doc_id").alias("x"), F.greatest("x", "doc_id").alias("y")).distinct()
+    led = led.join(planes.alias("p"), F.col("x") == F.col("p.doc_id")).join(planes.alias("q"), F.col("y") == F.col("q.doc_id"))
+    links = reliable_checkpoint(_verified(led.where(_may_be_similar("p", "q")).select("x", "y"), sets))
     classes = connected_components(near, links, "x", "y")
     # Buckets that hold several classes: their members may be similar across them.
     placed = members.select("bucket", "doc_id").join(classes, F.col("doc_id") == F.col("vertex")).drop("vertex")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    open_ = reliable_checkpoint(placed.join(mixed, "bucket").join(planes, "doc_id"))
-    p, q = open_.alias("p"), open_.alias("q")
+    apart = reliable_checkpoint(placed.join(mixed, "bucket").join(planes, "doc_id"))
+    p, q = apart.alias("p"), apart.alias("q")
     across = (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.doc_id") < F.col("q.doc_id")) & (F.col("p.component") != F.col("q.component"))
     rest = p.join(q, across & _may_be_similar("p", "q")).select(F.col("p.doc_id").alias("x"), F.col("q.doc_id").alias("y")).distinct()
-    links = reliable_checkpoint(links.unionByName(_verified(reliable_checkpoint(rest), docs)))
-    classes = connected_components(near, links, "x", "y")
-    counts = links.select(F.explode(F.array("x", "y")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("n_links"))
-    found = classes.join(counts, "vertex", "left")
-    # The least id of a class is that of its first text: texts are named by their least id.
-    return copies.join(found, F.col("rep") == F.col("vertex"), "left").select(
-        "doc_id", F.coalesce("component", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    more = reliable_checkpoint(_verified(rest, sets))
+    classes = connected_components(near, links.unionByName(more), "x", "y")
+    # Texts and classes alike are named by their least id.
+    found = copies.join(classes, F.col("rep") == F.col("vertex"), "left")
+    return found.select("doc_id", F.coalesce("component", "rep").alias("class_id"))
