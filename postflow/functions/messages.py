@@ -6,15 +6,15 @@ The other post fields are taken when they are strings and are null otherwise.
 
 Parsing uses Spark's variant type, which keeps the JSON type of every field,
 so a quoted id (``"7"``), a fractional id (``1.0``) or a numeric text are told
-apart from the real thing without any Python code. The value is parsed as the
-one-element array ``[value]``: the variant parser stops after the first
-complete JSON value, and the array form makes text after the object a parse
-error instead of being silently ignored.
+apart from the real thing without any Python code. The variant parser stops
+after the first complete JSON value, so the value is parsed in an array before
+a hash of itself: only if exactly that hash follows it was the value one JSON
+value with nothing after it. An object may repeat a key; its last field counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # JSON white space that may surround the object.
@@ -39,18 +39,22 @@ def string_field(doc: Column, name: str) -> Column:
 
 
 def parse_wrapped(value: Column) -> Column:
-    """Variant of ``[value]``; null when ``value`` is not one JSON value."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    """Variant of ``[value, hash]``; null or otherwise shaped when ``value`` is not one JSON value.
+
+    Lets the session accept repeated keys (``spark.sql.variant.allowDuplicateKeys``).
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+
+
+def _is_one_value(value: Column, doc: Column) -> Column:
+    follows = F.try_variant_get(doc, "$[1]", "bigint") == F.xxhash64(value)
+    return F.coalesce(follows & F.variant_get(doc, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def is_json_object(value: Column, doc: Column) -> Column:
     """True when ``value`` is exactly one JSON object (``doc`` = parse_wrapped)."""
-    return F.coalesce(
-        doc.isNotNull()
-        & F.btrim(value, F.lit(_JSON_SPACE)).startswith("{")
-        & F.variant_get(doc, "$[1]", "variant").isNull(),
-        F.lit(False),
-    )
+    return _is_one_value(value, doc) & F.btrim(value, F.lit(_JSON_SPACE)).startswith("{")
 
 
 def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -93,10 +97,7 @@ def decode_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
 def parse_json_document(value: Column) -> Column:
     """Variant of ``value`` when it is exactly one JSON document, else null."""
     doc = parse_wrapped(value)
-    one = doc.isNotNull() & F.variant_get(doc, "$[1]", "variant").isNull() & (
-        F.variant_get(doc, "$[0]", "variant").isNotNull()
-    )
-    return F.when(one, F.variant_get(doc, "$[0]", "variant"))
+    return F.when(_is_one_value(value, doc), F.variant_get(doc, "$[0]", "variant"))
 
 
 # The valid-message rule stated in DuckDB SQL, as an independent statement

@@ -64,7 +64,7 @@ def remove_stop_words_expr(text: Column, stop_list) -> Column:
     return F.aggregate(
         candidates,
         text,
-        lambda acc, w: F.regexp_replace(acc, F.concat(F.lit("\\b "), w, F.lit(" \\b")), F.lit(" ")),
+        lambda acc, w: F.regexp_replace(acc, F.concat(F.lit("\\b (?:"), w, F.lit(") \\b")), F.lit(" ")),
     )
 
 

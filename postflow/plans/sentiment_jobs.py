@@ -25,7 +25,7 @@ from postflow.sinks.incremental import FileIncrementalTable
 from postflow.sources import tables
 from postflow.sources.archive import run_file_number
 from postflow.sources.lexicons import load_stop_list, load_word_lists
-from postflow.workspace import fresh_dir
+from postflow.workspace import fresh_dir, reliable_checkpoint
 
 
 def word_lists(spark: SparkSession, data_dir: str):
@@ -204,10 +204,6 @@ def lexicon_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Upper bound on archive files one incremental run takes; later runs take the rest.
-MAX_FILES_PER_RUN = 10_000
-
-
 def batch_layer_run(
     spark: SparkSession,
     archive: DataFrame,
@@ -218,23 +214,22 @@ def batch_layer_run(
 ) -> int:
     """One incremental run: label the archive files not processed before.
 
-    Takes at most ``max_files`` (and never more than ``MAX_FILES_PER_RUN``)
-    pending files, oldest run first, writes their labelled rows, then records
+    Takes all pending files, or the oldest ``max_files`` of them, writes their labelled rows, then records
     them as done. Returns the number of files.
     """
     table = FileIncrementalTable(spark, state_root)
     pending = table.pending_files(archive).withColumn("_run", run_file_number(F.col("run_file")))
-    limit = min(max_files or MAX_FILES_PER_RUN, MAX_FILES_PER_RUN)
-    pending = pending.orderBy("_run", "run_file").limit(limit)
-    files = [r.run_file for r in pending.select("run_file").collect()]
-    if not files:
+    if max_files:
+        pending = pending.orderBy("_run", "run_file").limit(max_files)
+    files = reliable_checkpoint(pending.select("run_file"))
+    n_files = files.count()
+    if not n_files:
         return 0
-    chosen = spark.createDataFrame([(f,) for f in files], "run_file string")
-    lines = archive.join(F.broadcast(chosen), "run_file", "left_semi")
+    lines = archive.join(files, "run_file", "left_semi")
     rows = pipeline.label_archive(lines, lists, model, keep=("run_file",))
     table.write_rows(rows)
     table.record_done(files)
-    return len(files)
+    return n_files
 
 
 def batch_layer_incremental(

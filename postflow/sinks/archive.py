@@ -31,19 +31,25 @@ def archive_stream_writer(messages: DataFrame, checkpoint: str) -> DataStreamWri
 def compact(archive: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite an archive ``(value, run_file)`` into few large Parquet files.
 
-    The file count is the archive's size over ``target_bytes``; rows are spread
+    The file count is the archive's size over ``target_bytes``, but fewer than
+    it has run files (one, if it has only one); rows are spread
     round-robin, so a run file holding a large share of lines cannot make one
     output file much larger than the rest. Lines keep their run file name.
     Returns the number of files asked for. The input is never touched.
     """
-    total = archive.select(F.sum(F.octet_length("value") + F.octet_length("run_file"))).first()[0]
-    n_files = max(1, math.ceil((total or 0) / target_bytes))
+    size = F.sum(F.octet_length("value") + F.octet_length("run_file"))
+    total, run_files = archive.select(size, F.count_distinct("run_file")).first()
+    n_files = max(1, min(math.ceil((total or 0) / target_bytes), run_files - 1))
     archive.select("value", "run_file").repartition(n_files).write.mode("errorifexists").parquet(path)
     return n_files
 
 
 def partition_by_day(archive_with_day: DataFrame, path: str) -> None:
-    """Write an archive ``(value, run_file, day)`` as Parquet partitioned by day."""
-    archive_with_day.select("value", "run_file", "day").write.mode("errorifexists").partitionBy(
+    """Write an archive ``(value, run_file, day)`` as Parquet partitioned by day.
+
+    Each task writes whole run files of a day, so that a day gets no more files
+    than it has runs, and lines without a day are spread over their runs.
+    """
+    archive_with_day.select("value", "run_file", "day").repartition("day", "run_file").write.mode("errorifexists").partitionBy(
         "day"
     ).parquet(path)

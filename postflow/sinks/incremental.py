@@ -15,8 +15,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+from postflow.workspace import path_exists
 
 _DONE_SCHEMA = StructType(
     [
@@ -34,10 +36,9 @@ class FileIncrementalTable:
         self.done_path = f"{root}/done"
 
     def done_files(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_DONE_SCHEMA).parquet(self.done_path).select("run_file").distinct()
-        except AnalysisException:
+        if not path_exists(self.spark, self.done_path):
             return self.spark.createDataFrame([], _DONE_SCHEMA).select("run_file")
+        return self.spark.read.schema(_DONE_SCHEMA).parquet(self.done_path).select("run_file").distinct()
 
     def pending_files(self, archive: DataFrame) -> DataFrame:
         """Distinct run files of ``archive`` not recorded as done."""
@@ -46,25 +47,21 @@ class FileIncrementalTable:
     def write_rows(self, rows: DataFrame) -> None:
         """Replace the rows of every run file present in ``rows``."""
         (
-            rows.write.mode("overwrite")
+            rows.repartition("run_file")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_file")
             .parquet(self.rows_path)
         )
 
-    def record_done(self, files: list[str]) -> None:
-        if not files:
-            return
-        run_id = uuid.uuid4().hex
-        now = int(time.time() * 1000)
-        self.spark.createDataFrame(
-            [(f, run_id, now) for f in files], _DONE_SCHEMA
-        ).write.mode("append").parquet(self.done_path)
+    def record_done(self, files: DataFrame) -> None:
+        """Record the ``run_file`` column of ``files``."""
+        run_id, now = F.lit(uuid.uuid4().hex), F.lit(int(time.time() * 1000))
+        files.select("run_file", run_id.alias("run_id"), now.alias("recorded_at_ms")).write.mode("append").parquet(self.done_path)
 
     def read(self) -> DataFrame:
         """Rows of the files recorded as done."""
-        try:
-            rows = self.spark.read.parquet(self.rows_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.rows_path):
             return None
+        rows = self.spark.read.parquet(self.rows_path)
         return rows.join(self.done_files(), "run_file", "left_semi")

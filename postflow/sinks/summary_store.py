@@ -7,10 +7,10 @@ nothing: the anti-join against the store makes the write idempotent.
 
 Rows are partitioned by ``id_block``, the post id shifted right by
 ``ID_BLOCK_BITS``. The block is a function of the id alone, so a repeated id
-always lands in the same partition, and a merge lists and reads only the
-folders of the blocks its batch touches (the ``_id`` column only). Post ids
-are time-ordered, so recent micro-batches touch few blocks however large the
-store grows.
+always lands in the same partition, and a merge reads only the range of blocks
+and ids that its batch spans (the ``_id`` column only). Post ids are
+time-ordered, so recent micro-batches span few blocks however large the store
+grows.
 """
 
 from __future__ import annotations
@@ -18,17 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from postflow.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from postflow.workspace import path_exists
 
 # 2^48 ids per block: about 18.6 hours of time-ordered post ids.
 ID_BLOCK_BITS = 48
 _STORED_SCHEMA = StructType(list(SUMMARY_SCHEMA.fields) + [StructField("id_block", LongType())])
 
-# Above this many distinct blocks in one batch, merges read the whole store.
-MAX_PRUNED_BLOCKS = 10_000
-
 
 def id_block(id_col):
     return F.shiftright(id_col, ID_BLOCK_BITS)
@@ -42,10 +39,9 @@ class SummaryStore:
         self.path = path
 
     def _raw(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return None
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The stored summaries."""
@@ -55,15 +51,17 @@ class SummaryStore:
         return raw.select(*SUMMARY_COLUMNS)
 
     def seed(self, summaries: DataFrame) -> None:
-        """Write existing summaries (already one row per id) as the initial store."""
-        (
-            summaries.select(*SUMMARY_COLUMNS)
-            .withColumn("id_block", id_block(F.col("_id")))
-            .sortWithinPartitions("id_block", "_id")
-            .write.mode("append")
-            .partitionBy("id_block")
-            .parquet(self.path)
-        )
+        """Write existing summaries (already one row per id) as the initial store.
+
+        A store that exists stays as it is.
+        """
+        if self._raw() is None:
+            self._append(summaries.withColumn("id_block", id_block(F.col("_id"))))
+
+    def _append(self, rows: DataFrame) -> None:
+        """Write rows in ranges of blocks and ids, so that a block gets few files."""
+        ranged = rows.select(*SUMMARY_COLUMNS, "id_block").repartitionByRange("id_block", "_id")
+        ranged.sortWithinPartitions("id_block", "_id").write.mode("append").partitionBy("id_block").parquet(self.path)
 
     def _one_per_id(self, summaries: DataFrame, order_cols: list[str] | None) -> DataFrame:
         candidates = summaries.withColumn("id_block", id_block(F.col("_id")))
@@ -71,44 +69,16 @@ class SummaryStore:
         payload = F.struct(*[c for c in SUMMARY_COLUMNS if c != "_id"])
         return candidates.groupBy("_id", "id_block").agg(F.min_by(payload, order).alias("p"))
 
-    def _stored_ids(self, blocks: list[int] | None) -> DataFrame | None:
-        """Stored ``(_id, id_block)``; only the listed blocks' folders are listed."""
-        if blocks is None:
-            return self._raw()
-        if not blocks:
-            return None
-        glob = f"{self.path}/id_block={{{','.join(str(b) for b in sorted(blocks))}}}"
-        try:
-            return (
-                self.spark.read.option("basePath", self.path)
-                .schema(_STORED_SCHEMA)
-                .parquet(glob)
-            )
-        except AnalysisException:
-            return None
-
     def _unstored(self, one_per_id: DataFrame) -> DataFrame:
-        touched = (
-            one_per_id.groupBy("id_block")
-            .agg(F.min("_id").alias("lo"), F.max("_id").alias("hi"))
-            .limit(MAX_PRUNED_BLOCKS + 1)
-            .collect()
-        )
-        pruned = len(touched) <= MAX_PRUNED_BLOCKS
-        stored = self._stored_ids([r.id_block for r in touched] if pruned else None)
-        if stored is not None:
-            if pruned and touched:
-                # Rows are stored sorted by id, so this range skips most row
-                # groups of the touched blocks through their min/max statistics.
-                in_range = F.lit(False)
-                for r in touched:
-                    in_range = in_range | (
-                        (F.col("id_block") == r.id_block) & F.col("_id").between(r.lo, r.hi)
-                    )
-                stored = stored.where(in_range)
-            one_per_id = one_per_id.join(
-                stored.select("_id", "id_block"), ["_id", "id_block"], "left_anti"
-            )
+        stored = self._raw()
+        touched = one_per_id.agg(
+            F.min("id_block").alias("low"), F.max("id_block").alias("high"), F.min("_id").alias("first"), F.max("_id").alias("last")
+        ).first()
+        if stored is not None and touched.low is not None:
+            # The range of blocks skips folders; that of ids skips row groups,
+            # since rows are stored sorted by id.
+            near = F.col("id_block").between(touched.low, touched.high) & F.col("_id").between(touched.first, touched.last)
+            one_per_id = one_per_id.join(stored.where(near).select("_id", "id_block"), ["_id", "id_block"], "left_anti")
         return one_per_id.select("_id", "p.*", "id_block")
 
     def new_rows(self, summaries: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
@@ -127,9 +97,6 @@ class SummaryStore:
         """
         candidates = self._one_per_id(summaries, order_cols).persist()
         try:
-            rows = self._unstored(candidates)
-            rows.select(*SUMMARY_COLUMNS, "id_block").sortWithinPartitions("id_block", "_id").write.mode(
-                "append"
-            ).partitionBy("id_block").parquet(self.path)
+            self._append(self._unstored(candidates))
         finally:
             candidates.unpersist()

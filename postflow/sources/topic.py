@@ -57,12 +57,22 @@ def kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAUL
     return _as_messages(spark.read.format("kafka").options(**opts).load())
 
 
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself.
+
+    A file stream takes a single file, or a folder that doesn't exist under the
+    plain name, only by a pattern; by this one it reads a table that is one file
+    and a table that is a folder of part files alike.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def folder_stream(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    glob: str | None = None,
 ) -> DataFrame:
     """A folder (or single file) of messages read as a stream.
 
@@ -72,9 +82,7 @@ def folder_stream(
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select(*MESSAGE_SCHEMA.fieldNames())
+    return reader.load(stream_path(path)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def folder_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postflow.schemas import MESSAGE_SCHEMA
-from postflow.sources.topic import folder_stream
+from postflow.sources.topic import folder_stream, stream_path
+from postflow.workspace import table_path
 
 # Micro-batch interval of the long-running jobs.
 PROCESSING_TIME = "1 second"
@@ -34,16 +34,14 @@ def stored_table_stream(
     spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Any stored table ``<data_dir>/<name>.parquet`` read as a stream with ``schema``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(stream_path(table_path(data_dir, name)))
 
 
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stored table of messages ``<data_dir>/<name>.parquet`` read as a stream."""
-    return folder_stream(
-        spark, data_dir, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
-    ).select(*MESSAGE_SCHEMA.fieldNames())
+    return folder_stream(spark, table_path(data_dir, name), max_files_per_trigger=max_files_per_trigger)

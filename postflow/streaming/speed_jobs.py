@@ -7,17 +7,14 @@ form is ``speed_layer.start_speed_layer`` on a live topic stream.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from postflow.operators import pipeline
 from postflow.plans.language_jobs import language_model
 from postflow.plans.sentiment_jobs import word_lists
 from postflow.sinks import tables as table_sink
 from postflow.sinks.archive import archive_stream_writer
-from postflow.sinks.messages import replay_folder
 from postflow.sinks.summary_store import SummaryStore
 from postflow.sources import tables
 from postflow.sources.archive import text_archive
@@ -85,40 +82,29 @@ def speed_layer_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return SummaryStore(spark, paths.store).read()
 
 
-def _wait_for_progress(queries: list[StreamingQuery], timeout_s: float = 300.0) -> None:
-    deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        if all(any(p["numInputRows"] > 0 for p in q.recentProgress) for q in queries):
-            return
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
-        time.sleep(0.2)
-    raise TimeoutError("speed layer made no progress")
+def replay_in_halves(spark: SparkSession, topic: DataFrame, root: str):
+    """Write the earlier half of the topic to a message folder; return the folder and a function that adds the rest."""
+    folder = f"{root}/replay"
+    middle = topic.select(F.percentile_approx("timestamp", 0.5)).first()[0]
+    early = F.coalesce(F.col("timestamp") <= F.lit(middle), F.lit(False))
+    topic.where(early).write.parquet(folder)
+    return folder, lambda: topic.where(~early).write.mode("append").parquet(folder)
 
 
-def speed_layer_restart(spark: SparkSession, data_dir: str, n_files: int = 6) -> DataFrame:
+def speed_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the speed layer part way through the topic and resume it.
 
-    The topic is replayed from a message folder of ``n_files`` files, one per
-    micro-batch. The queries are stopped once each has processed a batch,
-    restarted on the same checkpoints until the topic is drained, and started
+    The layer is stopped once it has processed the earlier half of the topic,
+    restarted on the same checkpoints until the rest is drained, and started
     once more with nothing new to read. Returns the final summary store.
     """
     root = fresh_dir(spark, "speed-restart")
-    replay = f"{root}/replay"
-    replay_folder(tables.topic_messages(spark, data_dir), replay, n_files)
+    replay, add_rest = replay_in_halves(spark, tables.topic_messages(spark, data_dir), root)
     paths = _seeded(spark, data_dir, root)
-
-    def stream() -> DataFrame:
-        return folder_stream(spark, replay, max_files_per_trigger=1)
-
-    first = start_speed_layer(spark, stream(), paths)
-    _wait_for_progress(first)
-    for q in first:
-        q.stop()
-    drain(*start_speed_layer(spark, stream(), paths))
-    drain(*start_speed_layer(spark, stream(), paths))
+    drain(*start_speed_layer(spark, folder_stream(spark, replay), paths))
+    add_rest()
+    drain(*start_speed_layer(spark, folder_stream(spark, replay), paths))
+    drain(*start_speed_layer(spark, folder_stream(spark, replay), paths))
     return SummaryStore(spark, paths.store).read()
 
 

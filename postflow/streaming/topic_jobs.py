@@ -1,8 +1,8 @@
 """Streaming analytics over the post topic: dedup, windows, sentiment, preview.
 
 Windowed counts keep every window open (no row is dropped as late); each
-micro-batch emits the windows it changed (update mode) and rewrites only the
-days of the result table those windows fall in. The watermarked variant
+micro-batch emits the windows it changed (update mode), and readers take the
+latest row of each window. The watermarked variant
 instead emits each window once, when the watermark passes its end, and keeps
 no state for closed windows. Jobs that reuse batch logic per micro-batch
 (``foreachBatch``) write each batch into its own partition, replacing it on a
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from postflow.functions.messages import decoded_messages_sql, parse_json_document
 from postflow.functions.text import hashtag_list
@@ -24,7 +23,7 @@ from postflow.plans.sentiment_jobs import word_lists
 from postflow.schemas import POST_FIELDS
 from postflow.sources import tables
 from postflow.streaming.runner import drain, table_stream, with_trigger
-from postflow.workspace import fresh_dir, reliable_checkpoint
+from postflow.workspace import fresh_dir, path_exists
 
 TOPIC = tables.TOPIC_MESSAGES
 
@@ -34,48 +33,20 @@ def _tag_uses(messages: DataFrame) -> DataFrame:
     return posts.select("timestamp", F.explode(hashtag_list(F.col("text"))).alias("hashtag"))
 
 
-# At most this many days may be touched by one micro-batch of window updates.
-MAX_DAYS_PER_BATCH = 10_000
-
-
 def _updates_to_table(agg: DataFrame, keys: list[str], root: str) -> DataFrame:
-    """Run a windowed streaming aggregate to the end, keeping a result table.
+    """Run a windowed streaming aggregate to the end and return its latest rows.
 
     The aggregate runs in update mode, so a micro-batch emits only windows
-    whose counts changed, with their current totals. The table is partitioned
-    by the UTC day of the window start; each micro-batch rewrites only the
-    days it touched (its rows replace the stored rows with the same keys), so
-    the write cost follows the batch, not the whole history. Replaying a
-    micro-batch rewrites the same rows.
+    whose counts changed, with their current totals. Each batch is written to a
+    folder of its own, which a replay replaces; nothing written before is
+    touched, so a crash at any point loses no window. Reading takes each key's
+    row from its latest batch.
     """
     spark = agg.sparkSession
     out = f"{root}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("*", F.to_date(F.col("window.start")).alias("_day")).persist()
-        try:
-            days = [r._day for r in rows.select("_day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
-            if not days:
-                return
-            if len(days) > MAX_DAYS_PER_BATCH:
-                raise ValueError(f"a micro-batch touched more than {MAX_DAYS_PER_BATCH} days")
-            merged = rows
-            try:
-                stored = spark.read.parquet(out).where(F.col("_day").isin(days))
-                kept = stored.join(rows.select(*keys), keys, "left_anti")
-                merged = rows.unionByName(kept.select(*rows.columns))
-            except AnalysisException:
-                pass
-            # Materialised before the overwrite, which replaces the folders read.
-            merged = reliable_checkpoint(merged)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_day")
-                .parquet(out)
-            )
-        finally:
-            rows.unpersist()
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     q = with_trigger(
         agg.writeStream.outputMode("update")
@@ -83,7 +54,10 @@ def _updates_to_table(agg: DataFrame, keys: list[str], root: str) -> DataFrame:
         .option("checkpointLocation", f"{root}/_checkpoint")
     ).start()
     drain(q)
-    return spark.read.parquet(out).drop("_day")
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], agg.schema)
+    values = F.struct(*[c for c in agg.columns if c not in keys])
+    return spark.read.parquet(out).groupBy(*keys).agg(F.max_by(values, F.col("batch")).alias("_v")).select(*keys, "_v.*")
 
 
 def hashtag_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 import pandas as pd
 import pytest
 
+from postflow.functions.messages import decode_messages
 from postflow.operators import messages as msg
 from postflow.sources import tables
 from tests.conftest import data_dir
@@ -80,3 +81,20 @@ def test_fields_are_strings_or_null(spark):
     )
     r = msg.parse_tweets(df).first()
     assert (r.id, r.text, r.created, r.user_name, r.location) == (3, "té", None, None, None)
+
+
+@pytest.mark.parametrize(
+    "value, reason",
+    [
+        ('{"id":1,"text":"a"}', None),
+        (' {"id":1,"text":"a"} ', None),
+        ('{"id":1,"text":"a"}] junk', "bad_json"),
+        ('{"id":1,"text":"a"},1] junk', "bad_json"),
+        ('{"id":1,"text":"a"}{}', "bad_json"),
+        ('{"id":1,"text":"a","geo":{"x":1,"x":2}}', None),
+        ("[1]", "bad_json"),
+    ],
+)
+def test_only_one_whole_object_is_valid(spark, value, reason):
+    df = decode_messages(spark.createDataFrame([(value,)], "value string"))
+    assert df.first().reject_reason == reason

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postflow.plans import archive_jobs, ingest_jobs, sentiment_jobs
 from postflow.sinks import incremental
+from postflow.sinks.summary_store import SummaryStore
 from postflow.sources import tables
 from postflow.sources.lexicons import WordListError, load_word_lists
 from postflow.workspace import fresh_dir
@@ -88,10 +89,9 @@ def test_ingest_messages_decode_to_normalised_posts(spark):
     for m in messages:
         doc = json.loads(m.value)
         assert m.key == str(doc["id"])
-        assert "location" in doc or True
         decoded[(doc["id"], doc["text"], doc["created"], doc["user_name"], doc.get("location"))] += 1
     assert decoded == Counter(norm(p) for p in posts)
-    assert all("location" not in json.loads(m.value) for m in messages if '"location":null' in m.value) is True
+    assert all("location" not in json.loads(m.value) for m in messages if '"location":null' in m.value)
 
 
 def test_missing_or_empty_word_list_fails_before_output(spark):
@@ -152,3 +152,15 @@ def test_stop_only_jobs_need_only_the_stop_list(spark):
     assert load_stop_list(stop)[0] == stop.orderBy("pos").first().word
     with pytest.raises(WordListError, match="stop"):
         load_stop_list(stop.where("false"))
+
+
+def test_store_merges_ids_of_thousands_of_blocks_and_is_seeded_once(spark, tmp_path):
+    store = SummaryStore(spark, f"{tmp_path}/store")
+    tags = F.array(F.struct(F.lit("t").alias("hashtag")))
+    rows = spark.range(2000).select((F.col("id") * (1 << 49)).alias("_id"), F.lit("u").alias("user_name"), F.lit("l").alias("location"), F.lit("c").alias("created"), tags.alias("hashtags"))
+    store.seed(rows.limit(10))
+    store.seed(rows.limit(10))
+    assert store.read().count() == 10
+    store.merge(rows)
+    store.merge(rows)
+    assert store.read().count() == store.read().select("_id").distinct().count() == 2000

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import messages as msg
@@ -27,26 +28,20 @@ def _values(rows):
 def test_speed_layer_restart_loses_and_repeats_nothing(spark):
     path = data_dir("sf0.01")
     root = fresh_dir(spark, "restart-test")
-    replay = f"{root}/replay"
-    from postflow.sinks.messages import replay_folder
-
     topic = tables.topic_messages(spark, path)
-    replay_folder(topic, replay, 5)
+    replay, add_rest = speed_jobs.replay_in_halves(spark, topic, root)
     paths = SpeedLayerPaths(root)
     SummaryStore(spark, paths.store).seed(tables.stored_summaries(spark, path))
+    seeded = SummaryStore(spark, paths.store).read().count()
 
-    def stream():
-        return folder_stream(spark, replay, max_files_per_trigger=1)
-
-    first = start_speed_layer(spark, stream(), paths)
-    speed_jobs._wait_for_progress(first)
-    for q in first:
-        q.stop()
-    partial = spark.read.text(paths.archive).count()
-    drain(*start_speed_layer(spark, stream(), paths))
-    drain(*start_speed_layer(spark, stream(), paths))
+    speed_jobs.drain(*start_speed_layer(spark, folder_stream(spark, replay), paths))
+    partial = [spark.read.text(paths.archive).count(), spark.read.parquet(paths.rejects).count(), SummaryStore(spark, paths.store).read().count()]
+    add_rest()
+    for _ in range(2):
+        speed_jobs.drain(*start_speed_layer(spark, folder_stream(spark, replay), paths))
+    final = [spark.read.text(paths.archive).count(), spark.read.parquet(paths.rejects).count(), SummaryStore(spark, paths.store).read().count()]
+    assert all(0 < a < b for a, b in zip(partial, final)) and partial[2] > seeded
 
-    assert 0 < partial
     archive = spark.read.text(paths.archive).collect()
     assert _values(archive) == Counter(r.value for r in topic.where(F.col("value").isNotNull()).collect())
     rejects = spark.read.parquet(paths.rejects)
@@ -187,3 +182,15 @@ def test_single_pass_query_equals_speed_layer(spark):
     path = data_dir("sf0.001")
     got = {r._id for r in speed_jobs.speed_layer_single_pass(spark, path).collect()}
     assert got == {r._id for r in summary_jobs.merged_store(spark, path).collect()}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [speed_jobs.message_stream_source, speed_jobs.raw_archive_sink, speed_jobs.speed_layer, topic_jobs.hashtag_tumbling_windows, topic_jobs.stream_dedup_messages],
+)
+def test_streams_read_a_folder_of_part_files_like_one_file(spark, tmp_path, job):
+    path = data_dir("sf0.001")
+    tables.topic_messages(spark, path).repartition(4).write.parquet(f"{tmp_path}/{tables.TOPIC_MESSAGES}.parquet")
+    tables.stored_summaries(spark, path).write.parquet(f"{tmp_path}/{tables.STORED_SUMMARIES}.parquet")
+    key = lambda df: Counter(tuple(r) for r in df.select(*[c for c in df.columns if c in ("_id", "id", "value", "window_start", "hashtag", "n_uses")]).collect())
+    assert key(job(spark, str(tmp_path))) == key(job(spark, path))

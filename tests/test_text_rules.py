@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import clean_text, hashtag_list, sanitize_text, score_tokens
 from postflow.operators.sentiment import label_expr, lexicon_scores, mixed_polarity
-from postflow.operators.stopwords import remove_stop_tokens_expr, remove_stop_words_expr
+from postflow.operators.stopwords import remove_stop_tokens_expr, remove_stop_words, remove_stop_words_expr
 
 # Small word lists made up for these tests; the stop list is ordered.
 STOP = ["and", "as", "as", "best", "co.", "in", "is", "not", "of", "the", "to", "null"]
@@ -246,3 +246,9 @@ def test_joined_scoring_equals_inlined_scoring(spark):
     joined = lexicon_scores_joined(stop_free, tables.polarity_words(spark, path))
     assert joined.columns == inlined.columns
     assert multiset(joined.collect()) == multiset(inlined.collect())
+
+
+def test_stop_entry_with_alternatives_matches_only_between_boundaries(spark):
+    df = spark.createDataFrame([("q xb y",), ("q a y",), ("q b y",)], "text string")
+    got = [r.text for r in remove_stop_words(df, ["a|b", "x"]).collect()]
+    assert got == ["q xb y", "q y", "q y"]
