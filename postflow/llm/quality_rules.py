@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -137,7 +137,9 @@ def choose_cutoffs(labelled: DataFrame) -> DataFrame:
     )
     limit = FALSE_REJECTION / len(CUTOFFS)
     level = F.lit(ERROR_LEVEL / len(tried)) / F.col("n_strata")
-    each = counts.crossJoin(F.broadcast(counts.agg(F.count("*").alias("n_strata")))).select("stratum", "n", "n_strata", F.inline("tried"))
+    # One row for each stratum.
+    strata = counts.withColumn("n_strata", F.count("*").over(Window.partitionBy()))
+    each = strata.select("stratum", "n", "n_strata", F.inline("tried"))
     # Where as many good texts as the limit reach a cutoff, no test can prove it.
     possible = each.where((F.col("wrong") < limit * F.col("n")) & (F.col("right") > F.col("wrong")))
     proven = possible.where(binomial_tail(F.col("wrong"), F.col("n"), limit) <= level)
