@@ -12,27 +12,25 @@ The detected language minimises the squared distance
 the smaller language code; a language that shares no gram with the text still
 competes. Text without letters is ``unknown``.
 
-As Spark work: fitting is an explode and a grouped count. Detecting needs
-only ``sum p q_L``, and that equals the sum of ``q_L`` over the text's gram
-occurrences divided by their number, so each row's grams are exploded
-carrying only a row key, counted per (row, gram), joined with the wide
-profile table (one row per gram, broadcast when its size is within
-``BROADCAST_PROFILE_ROWS``) and summed per row, which also gives ``sum p^2``
-from the gram counts. The sums are joined back to the rows by key.
+Fitting is an explode and a grouped count. Detecting scores each row where it
+is, in Arrow batches against the profile table that every task holds, so rows
+are neither shuffled nor copied. A profile table over ``SENT_FREQUENCIES`` is
+not sent to tasks but joined with the rows' grams, with the same result.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.workspace import reliable_checkpoint
 
 UNKNOWN = "unknown"
-# Profiles up to this many (lang, gram) rows are broadcast to the join.
-BROADCAST_PROFILE_ROWS = 2_000_000
-# Languages are few; the per-language terms are inlined into the plan.
-MAX_LANGUAGES = 1_000
+# Profile tables up to this size (grams times languages, 8 bytes each) are sent to tasks.
+SENT_FREQUENCIES = 4_000_000
 
 
 # A gram is a three-character window of ``_word_`` for a run of letters.
@@ -62,34 +60,57 @@ def fit_profiles(samples: DataFrame, lang_col: str = "lang", text_col: str = "te
     )
 
 
+def _nearest(langs: list[str], q2: list[float], grams: pa.Array, freqs: np.ndarray):
+    """A function from a column of gram lists to the nearest language of each.
+
+    ``freqs`` has a row for each of ``grams`` and one of zeros for all others,
+    and a column for each language.
+    """
+
+    @F.arrow_udf("string")
+    def nearest(texts: pa.Array) -> pa.Array:
+        own = texts.flatten().dictionary_encode()
+        row = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).to_numpy(zero_copy_only=False))
+        size = max(len(own.dictionary), 1)
+        pairs, times = np.unique(row * size + own.indices.to_numpy(zero_copy_only=False), return_counts=True)
+        row, gram = pairs // size, pairs % size
+        known = pc.fill_null(pc.index_in(own.dictionary, value_set=grams), len(grams)).to_numpy(zero_copy_only=False)
+        total = lambda weights: np.bincount(row, weights, len(texts))
+        n, squares = total(times), total(times * times)
+        some = np.maximum(n, 1)
+        distances = [
+            np.round(squares / (some * some) + q2[k] - 2 * total(times * freqs[known[gram], k]) / some, 12)
+            for k in range(len(langs))
+        ]
+        best = pa.array(langs, pa.string()).take(pa.array(np.argmin(distances, axis=0)))
+        return pc.if_else(pa.array(n > 0), best, UNKNOWN)
+
+    return nearest
+
+
 class LanguageModel:
     """Fitted profiles, ready to label texts.
 
-    Construction runs one small job that reads the language list and each
-    profile's ``sum q^2``, and checkpoints the profile table in wide form
-    (one row per gram with a frequency per language) for the joins.
+    Construction reads each language's ``sum q^2`` and checkpoints the profile
+    table in wide form (one row per gram with a frequency per language).
     """
 
-    def __init__(self, profiles: DataFrame):
-        stats = profiles.groupBy("lang").agg(
-            F.sum(F.col("freq") * F.col("freq")).alias("q2"), F.count(F.lit(1)).alias("n_grams")
-        ).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-        if len(stats) > MAX_LANGUAGES:
-            raise ValueError(f"{len(stats)} languages exceed the limit of {MAX_LANGUAGES}")
+    def __init__(self, profiles: DataFrame, sent_frequencies: int = SENT_FREQUENCIES):
+        stats = profiles.groupBy("lang").agg(F.sum(F.col("freq") * F.col("freq")).alias("q2")).orderBy("lang").collect()
         self.langs = [r["lang"] for r in stats]
         self.q2 = [float(r["q2"]) for r in stats]
-        self.n_profile_rows = sum(int(r["n_grams"]) for r in stats)
+        self.nearest = None
+        if not self.langs:
+            return
+        columns = [f"q{i}" for i in range(len(self.langs))]
         wide = profiles.groupBy("gram").agg(
-            *[F.sum(F.when(F.col("lang") == lang, F.col("freq")).otherwise(0.0)).alias(f"q{i}") for i, lang in enumerate(self.langs)]
+            *[F.sum(F.when(F.col("lang") == lang, F.col("freq")).otherwise(0.0)).alias(q) for lang, q in zip(self.langs, columns)]
         )
-        # Materialised once in the checkpoint folder: every detection reuses
-        # it, and its lineage back to the samples is cut.
         self.wide = reliable_checkpoint(wide)
-
-    def _profile_side(self) -> DataFrame:
-        if self.n_profile_rows <= BROADCAST_PROFILE_ROWS:
-            return F.broadcast(self.wide)
-        return self.wide
+        if self.wide.count() * len(self.langs) <= sent_frequencies:
+            table = self.wide.toArrow().combine_chunks()
+            freqs = np.column_stack([np.append(table[q].to_numpy(), 0.0) for q in columns])
+            self.nearest = _nearest(self.langs, self.q2, pa.array(table["gram"].to_pylist(), pa.string()), freqs)
 
     def detect(
         self,
@@ -100,16 +121,22 @@ class LanguageModel:
     ) -> DataFrame:
         """Add ``out_col`` with the nearest language of ``text_col`` to every row.
 
-        ``key_cols`` must identify rows uniquely. Without them each row gets a
-        generated id and the keyed rows are checkpointed (eagerly, in the
-        session's checkpoint folder): the ids then survive a lost executor,
-        and the work that produced ``df`` runs once although the rows are read
-        twice below. With ``key_cols``, persisting ``df`` is the caller's
-        choice.
-
-        The rows are hash-partitioned by key once. Counting grams per (row,
-        gram), summing per row and joining the sums back to the rows all keep
-        that partitioning, so the rows are shuffled once and the grams never.
+        ``key_cols`` may name columns that identify rows uniquely. Only a
+        profile table too large for tasks needs them; see ``_detect_joined``.
+        """
+        if not self.langs:
+            return df.withColumn(out_col, F.lit(UNKNOWN))
+        if self.nearest is None:
+            return self._detect_joined(df, text_col, out_col, key_cols)
+        # Generated, so that a filter on the language isn't pushed below the steps that made the text, repeating them.
+        return df.select("*", F.explode(F.array(self.nearest(trigrams(F.col(text_col))))).alias(out_col))
+
+    def _detect_joined(self, df: DataFrame, text_col: str, out_col: str, key_cols: list[str] | None) -> DataFrame:
+        """``detect`` by joining each row's counted grams with the profile table.
+
+        Without ``key_cols`` each row gets a generated id and the keyed rows are
+        checkpointed: the ids then survive a lost executor. Rows are shuffled by
+        key once; counting, summing and joining back keep that partitioning.
         """
         if key_cols:
             key = list(key_cols)
@@ -126,7 +153,7 @@ class LanguageModel:
         )
         k = len(self.langs)
         sums = (
-            counts.join(self._profile_side(), "gram", "left")
+            counts.join(self.wide, "gram", "left")
             .groupBy(*key)
             .agg(
                 F.sum("c").alias("_n"),
@@ -144,6 +171,6 @@ class LanguageModel:
             )
             for i, lang in enumerate(self.langs)
         ]
-        best = F.array_min(F.array(*dists))["lang"] if dists else F.lit(UNKNOWN)
+        best = F.array_min(F.array(*dists))["lang"]
         lang = F.when(F.coalesce(n_col, F.lit(0)) > 0, best).otherwise(F.lit(UNKNOWN))
         return joined.select(*df.columns, lang.alias(out_col))

@@ -2,8 +2,8 @@
 
 Every step is a per-row column expression, so the steps commute with each
 other's filters. The chain therefore runs the cheap mixed-polarity filter
-before the language detection, which is the only step that shuffles, and
-detection only sees the rows that can still be labelled.
+before the language detection, the costliest step, which only sees the rows
+that can still be labelled.
 """
 
 from __future__ import annotations

@@ -17,14 +17,15 @@ from postflow.functions.text import hashtag_list, score_tokens, words
 from postflow.functions.timefmt import parse_created, utc_date
 from postflow.operators import pipeline
 from postflow.operators.archive import valid_archive_lines
+from postflow.operators.language import LanguageModel, fit_profiles
 from postflow.operators.sentiment import label, mixed_polarity, score_with
 from postflow.operators.stopwords import remove_stop_tokens_expr
 from postflow.plans.language_jobs import language_model
 from postflow.sinks import tables as table_sink
 from postflow.sinks.incremental import FileIncrementalTable
 from postflow.sources import tables
-from postflow.sources.archive import run_file_number
-from postflow.sources.lexicons import load_stop_list, load_word_lists
+from postflow.sources.archive import run_file_number, text_archive
+from postflow.sources.lexicons import load_stop_list, load_word_list_files, load_word_lists
 from postflow.workspace import fresh_dir, reliable_checkpoint
 
 
@@ -105,6 +106,27 @@ def batch_layer(spark: SparkSession, data_dir: str, output: str | None = None) -
     return table_sink.read(spark, path)
 
 
+def batch_layer_from_files(
+    spark: SparkSession,
+    archive: str,
+    stop_file: str,
+    positive_file: str,
+    negative_file: str,
+    samples: DataFrame,
+    output: str | None = None,
+) -> DataFrame:
+    """The batch layer over a folder of archive text files, with word lists from text files.
+
+    ``samples`` ``(lang, text)`` fit the language profiles. A word file that is
+    missing or empty fails the job before it writes anything.
+    """
+    lists = load_word_list_files(spark, stop_file, positive_file, negative_file)
+    model = LanguageModel(fit_profiles(samples))
+    path = output or fresh_dir(spark, "sentiment")
+    table_sink.overwrite(pipeline.label_archive(text_archive(spark, archive), lists, model), path)
+    return table_sink.read(spark, path)
+
+
 def sentiment_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sentiment table after writing the batch-layer result twice in a row."""
     path = output or fresh_dir(spark, "sentiment")

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.workspace import path_exists
+
 # Upper bound on entries of the stop list, which is applied inside each row.
 MAX_LIST_ENTRIES = 100_000
 # Polarity lists up to this size are inlined as hash sets; larger ones are joined.
@@ -64,13 +66,24 @@ def lexicon_table(stop_words: DataFrame, polarity_words: DataFrame) -> DataFrame
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A word-list file, one entry per line, as ``(pos, word)`` with pos from 1.
 
-    The file is read whole so that line order is kept exactly.
+    Entries are taken as they are; the line break that ends the file starts no
+    further one. The file is read whole so that line order is kept exactly.
+    Raises ``WordListError`` naming a file that is missing or empty.
     """
-    whole = spark.read.text(path, wholetext=True)
-    lines = whole.select(F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("i", "word"))
-    return lines.where(F.col("word") != "").select(
-        (F.col("i") + 1).cast("int").alias("pos"), "word"
-    )
+    if not path_exists(spark, path):
+        raise WordListError(f"word list file {path} is missing")
+    whole = spark.read.text(path, wholetext=True).where(F.col("value") != "")
+    if whole.isEmpty():
+        raise WordListError(f"word list file {path} is empty")
+    text = F.regexp_replace("value", r"(?:\r\n|\n|\r)\z", "")
+    lines = whole.select(F.posexplode(F.split(text, r"\r\n|\n|\r", -1)).alias("i", "word"))
+    return lines.select((F.col("i") + 1).cast("int").alias("pos"), "word")
+
+
+def load_word_list_files(spark: SparkSession, stop: str, positive: str, negative: str) -> WordLists:
+    """The validated lists of three text files."""
+    polar = [text_lines(spark, path).select("word", F.lit(name).alias("polarity")) for path, name in ((positive, "positive"), (negative, "negative"))]
+    return load_word_lists(text_lines(spark, stop), polar[0].unionByName(polar[1]))
 
 
 def load_word_lists(stop_words: DataFrame | None, polarity_words: DataFrame | None) -> WordLists:

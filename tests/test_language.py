@@ -77,3 +77,19 @@ def test_detect_without_keys_keeps_repeated_rows(spark):
     df = spark.createDataFrame([("the and",), ("the and",), ("",)], "text string")
     got = sorted(r.lang for r in model.detect(df).collect())
     assert len(got) == 3 and got.count("unknown") == 1
+
+
+def test_profiles_too_large_for_tasks_give_the_same_languages(spark):
+    folder = data_dir("sf0.001")
+    profiles = language_jobs.fit_language_profiles(spark, folder).persist()
+    texts = spark.read.parquet(f"{folder}/language_samples.parquet").where("text is not null").select("sample_id", "text").distinct()
+    sent, joined = LanguageModel(profiles), LanguageModel(profiles, sent_frequencies=0)
+    assert sent.nearest is not None and joined.nearest is None
+    want = sorted(map(tuple, sent.detect(texts).collect()))
+    for keys in (["sample_id", "text"], None):
+        assert sorted(map(tuple, joined.detect(texts, key_cols=keys).collect())) == want
+
+
+def test_without_profiles_every_language_is_unknown(spark):
+    empty = spark.createDataFrame([], "lang string, gram string, freq double")
+    assert [r.lang for r in LanguageModel(empty).detect(spark.createDataFrame([("a",)], "text string")).collect()] == ["unknown"]

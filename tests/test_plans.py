@@ -26,16 +26,21 @@ BATCH_QUERIES = [
     hashtag_analytics.hashtag_cooccurrence,
     hashtag_analytics.user_hashtag_activity,
     sentiment_jobs.lexicon_scores,
-    sentiment_jobs.term_frequencies,
     sentiment_jobs.lexicon_word_hits,
-    language_jobs.detect_language,
-    language_jobs.language_detection_accuracy,
     lexicon_jobs.validate_word_lists,
     archive_jobs.archive_file_stats,
     text_reports.near_duplicate_texts,
     text_reports.user_posting_sessions,
 ]
 
+LANGUAGE_QUERIES = [
+    sentiment_jobs.term_frequencies,
+    sentiment_jobs.labelled_english,
+    language_jobs.detect_language,
+    language_jobs.english_filter,
+    language_jobs.language_detection_accuracy,
+]
+
 
 def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -55,9 +60,7 @@ def test_json_parsed_once_per_row(spark):
 def test_stop_word_fold_evaluated_once(spark):
     df = sentiment_jobs.labelled_english(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    # The fold ran once, in the checkpoint of the rows before language
-    # detection; the final plan reads those rows and holds no copy of it.
-    assert plan.count("aggregate(transform(array_sort") == 0
+    assert plan.count("aggregate(transform(array_sort") == 1
     df = sentiment_jobs.lexicon_scores(spark, data_dir("sf0.001")).where("pos_count > 0 and neg_count > 0")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("aggregate(transform(array_sort") == 1
@@ -69,8 +72,14 @@ def test_topic_scan_reads_only_needed_columns(spark):
     assert scans and all("key" not in s and "topic:" not in s for s in scans)
 
 
-def test_language_detection_shuffles_rows_once(spark):
-    plan = executed(language_jobs.detect_language(spark, data_dir("sf0.001")))
-    row_exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(partition" in line]
-    assert 1 <= len(row_exchanges) <= 2  # the same exchange, reused by both join sides
-    assert "SortAggregate" not in plan
+@pytest.mark.parametrize("query", LANGUAGE_QUERIES, ids=[q.__name__ for q in LANGUAGE_QUERIES])
+def test_languages_found_in_one_scan_by_one_vectorised_step(spark, query):
+    plan = executed(query(spark, data_dir("sf0.001")))
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
+    assert plan.count("FileScan parquet") == 1 and "ExistingRDD" not in plan
+    assert plan.count("parseJson") <= 1
+
+
+@pytest.mark.parametrize("query", [language_jobs.detect_language, language_jobs.english_filter])
+def test_language_detection_moves_no_rows(spark, query):
+    assert "Exchange" not in executed(query(spark, data_dir("sf0.001")))
