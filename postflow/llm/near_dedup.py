@@ -9,8 +9,9 @@ similarity of the documents.
 
 Banding finds candidates, and the exact Jaccard similarity of the shingle sets
 decides. Copies are collapsed before, and a bucket of documents is first linked
-through one member, so that large groups cost in proportion to their size; only
-members of a bucket that this leaves unconnected are compared with each other.
+through its most central member, so that large groups cost in proportion to
+their size. Members that this leaves unconnected are compared with the rest of
+their bucket, unless shingles that no other document has rule a link out.
 """
 
 from __future__ import annotations
@@ -99,13 +100,26 @@ def _shingle_sets(texts: pa.Array) -> pa.Array:
     return pa.array([np.unique(shingles(t.as_py())).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
-def _may_be_similar(x: str, y: str):
-    """Whether few enough registers differ, judged by the kept bits."""
+def _differing(x: str, y: str):
+    """In how many registers two signatures differ, judged by the kept bits."""
     differing = F.lit(0)
     for k in range(PLANE_LONGS):
         planes = [F.get(f"{x}.planes", F.lit(p * PLANE_LONGS + k)).bitwiseXOR(F.get(f"{y}.planes", F.lit(p * PLANE_LONGS + k))) for p in range(PLANES)]
         differing = differing + F.bit_count(planes[0].bitwiseOR(planes[1]).bitwiseOR(planes[2]))
-    return differing <= DIFFERING
+    return differing
+
+
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """``(doc_id, n, shared)``: a document's shingles, and how many of them another document has.
+
+    Only shared shingles can be common to a pair, so documents with too few of
+    them for any link are left out.
+    """
+    holders = sets.select("doc_id", F.explode("s").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    counts = sets.select("doc_id", F.size("s").alias("n")).join(own, "doc_id", "left")
+    counts = counts.select("doc_id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return counts.where(F.col("shared") >= SIMILARITY * F.col("n"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,28 +143,36 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = signed.where("a is not null").groupBy("a", "b").agg(F.min("doc_id").alias("rep"))
     copies = signed.select("doc_id", "a", "b").join(texts, ["a", "b"], "left").select("doc_id", F.coalesce("rep", "doc_id").alias("rep"))
     distinct = signed.join(texts.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    # Dealt out once, for both the grouping and the join. Another member leads
-    # in each bucket, so that a document meets many others of a large group.
+    # Dealt out once, for both the grouping and the join, as both read the same columns.
     buckets = distinct.select("doc_id", F.explode("bands").alias("bucket")).repartition("bucket")
-    leads = F.min(F.col("doc_id").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket"))
-    shared = buckets.groupBy("bucket").agg(leads.alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = reliable_checkpoint(buckets.join(shared, "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    members = reliable_checkpoint(buckets.join(shared.where("low < high").drop("low", "high"), "bucket"))
+    # The member that meets most others leads its buckets: in a group of near
+    # copies that is one close to their original, to which most are similar.
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    leads = members.join(met, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("x"))
     near = reliable_checkpoint(members.select(F.col("doc_id").alias("vertex")).distinct())
     planes = distinct.select("doc_id", "planes")
     candidates = docs.select("doc_id", "text").join(near.select(F.col("vertex").alias("doc_id")), "doc_id", "left_semi")
     sets = reliable_checkpoint(candidates.select("doc_id", F.arrow_udf(_shingle_sets, "array<bigint>")("text").alias("s")))
 
-    led = members.where("doc_id != x").select(F.least("x", "doc_id").alias("x"), F.greatest("x", "doc_id").alias("y")).distinct()
+    led = members.join(leads, "bucket").where("doc_id != x").select(F.least("x", "doc_id").alias("x"), F.greatest("x", "doc_id").alias("y")).distinct()
     led = led.join(planes.alias("p"), F.col("x") == F.col("p.doc_id")).join(planes.alias("q"), F.col("y") == F.col("q.doc_id"))
-    links = reliable_checkpoint(_verified(led.where(_may_be_similar("p", "q")).select("x", "y"), sets))
+    links = reliable_checkpoint(_verified(led.where(_differing("p", "q") <= DIFFERING).select("x", "y"), sets))
     classes = connected_components(near, links, "x", "y")
-    # Buckets that hold several classes: their members may be similar across them.
+    # Buckets that hold several classes: members outside the bucket's largest
+    # class may be similar to those of another one.
     placed = members.select("bucket", "doc_id").join(classes, F.col("doc_id") == F.col("vertex")).drop("vertex")
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    apart = reliable_checkpoint(placed.join(mixed, "bucket").join(planes, "doc_id"))
-    p, q = apart.alias("p"), apart.alias("q")
-    across = (F.col("p.bucket") == F.col("q.bucket")) & (F.col("p.doc_id") < F.col("q.doc_id")) & (F.col("p.component") != F.col("q.component"))
-    rest = p.join(q, across & _may_be_similar("p", "q")).select(F.col("p.doc_id").alias("x"), F.col("q.doc_id").alias("y")).distinct()
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("classes"))
+    apart = placed.join(mixed.where("classes > 1").drop("classes"), "bucket")
+    apart = reliable_checkpoint(apart.join(_shared_shingles(sets), "doc_id").join(planes, "doc_id"))
+    p, q = apart.where("component != main").alias("p"), apart.alias("q")
+    across = (F.col("p.bucket") == F.col("q.bucket")) & ((F.col("p.component") < F.col("q.component")) | (F.col("q.component") == F.col("q.main")))
+    common = F.least("p.shared", "q.shared")
+    enough = common >= SIMILARITY * (F.col("p.n") + F.col("q.n") - common)
+    rest = p.join(q, across & enough & (_differing("p", "q") <= DIFFERING))
+    rest = rest.select(F.least("p.doc_id", "q.doc_id").alias("x"), F.greatest("p.doc_id", "q.doc_id").alias("y")).distinct()
     more = reliable_checkpoint(_verified(rest, sets))
     classes = connected_components(near, links.unionByName(more), "x", "y")
     # Texts and classes alike are named by their least id.
