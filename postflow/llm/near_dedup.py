@@ -166,12 +166,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("classes"))
     apart = placed.join(mixed.where("classes > 1").drop("classes"), "bucket")
-    apart = reliable_checkpoint(apart.join(_shared_shingles(sets), "doc_id").join(planes, "doc_id"))
+    apart = apart.groupBy("doc_id").agg(F.min("component").alias("component"), F.collect_list(F.struct("bucket", "main")).alias("held"))
+    apart = apart.join(_shared_shingles(sets), "doc_id").join(planes, "doc_id")
+    apart = reliable_checkpoint(apart.select("*", F.col("held.bucket").alias("buckets"), F.inline("held")).drop("held"))
     p, q = apart.where("component != main").alias("p"), apart.alias("q")
     across = (F.col("p.bucket") == F.col("q.bucket")) & ((F.col("p.component") < F.col("q.component")) | (F.col("q.component") == F.col("q.main")))
     common = F.least("p.shared", "q.shared")
     enough = common >= SIMILARITY * (F.col("p.n") + F.col("q.n") - common)
-    rest = p.join(q, across & enough & (_differing("p", "q") <= DIFFERING))
+    first = F.array_min(F.array_intersect("p.buckets", "q.buckets")) == F.col("p.bucket")  # a pair meets once
+    rest = p.join(q, across & enough & (_differing("p", "q") <= DIFFERING) & first)
     rest = rest.select(F.least("p.doc_id", "q.doc_id").alias("x"), F.greatest("p.doc_id", "q.doc_id").alias("y")).distinct()
     more = reliable_checkpoint(_verified(rest, sets))
     classes = connected_components(near, links.unionByName(more), "x", "y")
