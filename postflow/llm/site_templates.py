@@ -1,9 +1,11 @@
 """Main text of web pages: what a site repeats on many of its pages is template, not content.
 
-Each page is parsed into a tree. The subtrees outside its article are hashed
-and counted per host; those that recur on many pages of the host are deleted,
-as are elements that say what they are: menus, forms, adverts, comments and the
-like. What remains of the article, or of the page if it marks none, is its text.
+Each page is parsed into a tree. Its subtrees, inside the article as well as
+outside, are hashed and counted per host; those that recur on many pages of the
+host are deleted, as are elements that say what they are: menus, forms, adverts,
+comments and the like. What remains of the article, or of the page if it marks
+none, is its text. Pages with the same article count once, so that copies of a
+page don't make a template of its own text.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ MARKS = re.compile(
     re.I,
 )
 CONTENT = frozenset({"article", "main"})
+_SUBTREES = "struct<article: bigint, subtrees: array<bigint>>"
 #: An opened element of the first kind ends an open one of the second.
 CLOSES = {t: {"p"} for t in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()} | {
     "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"},
@@ -112,31 +115,47 @@ def _text(root: Element, templates: frozenset[int], hashes: dict[int, int]) -> s
     return " ".join("".join(out).split())
 
 
-def _hashes(root: Element) -> dict[int, int]:
-    """A hash of tags and text for each subtree outside the article that holds a word, by the element's identity."""
+def _worded(parts: list[Element | str]) -> bool:
+    return any(c.isalnum() for p in parts if isinstance(p, str) for c in p)
+
+
+def _hashes(root: Element) -> tuple[int, dict[int, int]]:
+    """A hash of the page's article, and one for each subtree that can be a template, by the element's identity.
+
+    A subtree's hash is of its tags and text. It can be a template if it holds a
+    word but no article, and isn't a phrase within running text. Of several
+    articles the longest is the page's; a page without any is one as a whole.
+    """
     found: dict[int, int] = {}
-    whole: dict[int, str] = {}
-    todo = [(root, False)]
+    whole: dict[int, tuple[str, int, bool, bool]] = {}
+    longest = (-1, 0)
+    todo = [(root, False, False)]
     while todo:
-        element, ready = todo.pop()
-        inner = [p for p in element.parts if not isinstance(p, str)]
+        element, phrase, ready = todo.pop()
+        inner = [p for p in element.parts if not isinstance(p, str) and not p.dropped]
         if not ready:
-            todo += [(element, True), *((p, False) for p in inner if not p.content)]
+            running = element.content or element.tag in INLINE or _worded(element.parts)
+            todo += [(element, phrase, True), *((p, running and p.tag in INLINE, False) for p in inner)]
             continue
-        parts = [p if isinstance(p, str) else whole.get(id(p), "<article>") for p in element.parts]
+        parts = [p if isinstance(p, str) else whole[id(p)][0] for p in element.parts if isinstance(p, str) or not p.dropped]
         text = " ".join("\x00".join(parts).split())
         digest = xxhash.xxh64_intdigest(f"{element.tag}\x01{text}") - (1 << 63)
-        worded = any(c.isalnum() for p in element.parts if isinstance(p, str) for c in p) or any(id(p) in found for p in inner)
-        whole[id(element)] = f"\x02{digest}"
-        if worded and element.tag not in ("html", "body") and not any(p.content for p in inner):
+        size = sum(len(p) if isinstance(p, str) else whole[id(p)][1] for p in element.parts if isinstance(p, str) or not p.dropped)
+        worded = _worded(element.parts) or any(whole[id(p)][2] for p in inner)
+        holds = any(whole[id(p)][3] for p in inner)
+        article = element.tag in CONTENT
+        whole[id(element)] = f"\x02{digest}", size, worded, holds or article
+        if not holds and (article or element is root):
+            longest = max(longest, (size, digest))
+        if worded and not holds and not phrase and element.tag not in ("html", "body"):
             found[id(element)] = digest
-    return found
+    return longest[1], found
 
 
 def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
     """The page's articles without templates and boilerplate; without any article, the page's."""
     root = Tree(html or "").root
-    hashes = _hashes(root) if templates else {}
+    hashes = _hashes(root)[1] if templates else {}
     articles, todo = [], [root]
     while todo:
         element = todo.pop()
@@ -147,11 +166,14 @@ def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
         else:
             todo += [p for p in reversed(element.parts) if not isinstance(p, str)]
     text = " ".join(filter(None, (_text(a, templates, hashes) for a in articles)))
-    return text or _text(root, templates, hashes)
+    if text or any(_text(a, frozenset(), {}) for a in articles):
+        return text
+    return _text(root, templates, hashes)
 
 
 def _subtrees(pages: pa.Array) -> pa.Array:
-    return pa.array([sorted(set(_hashes(Tree(p.as_py() or "").root).values())) for p in pages], pa.list_(pa.int64()))
+    rows = [_hashes(Tree(p.as_py() or "").root) for p in pages]
+    return pa.array([{"article": a, "subtrees": sorted(set(found.values()))} for a, found in rows], pa.struct([("article", pa.int64()), ("subtrees", pa.list_(pa.int64()))]))
 
 
 def _extracted(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -167,7 +189,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """``(host, templates)``: hashes of the subtrees that recur on many pages of each host."""
     rows = pages.select(host(F.col("url")).alias("host"), "html").where(F.col("host").isNotNull())
     sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = rows.select("host", F.explode(F.arrow_udf(_subtrees, "array<bigint>")("html")).alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    hashed = rows.select("host", F.arrow_udf(_subtrees, _SUBTREES)("html").alias("s")).select("host", "s.article", F.explode("s.subtrees").alias("subtree"))
+    counts = hashed.groupBy("host", "subtree").agg(F.count_distinct("article").alias("n"))
     many = counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("n") >= TEMPLATE_PART * F.col("pages"))
     return many.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 

@@ -56,3 +56,13 @@ def test_subtrees_that_recur_on_a_host_go(spark):
     got = site_templates.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
     got = {r.page_id: r.text for r in got.collect()}
     assert got[3] == "own text 3" and got[20] == "Read our other pages own text 0" and got[21] == "" and got[22] == "x"
+
+
+def test_blocks_that_recur_inside_articles_go_and_copied_articles_stay(spark):
+    block = "<div><p>Thank you for reading our paper</p></div>"
+    rows = [(k, f"https://a.example/{k}", page(f"<p>own text {k} of <b>New York</b> city</p>{block}")) for k in range(8)]
+    rows += [(k, f"https://b.example/{k}", page("<h1>Copied</h1><p>the same text</p>", f"<div>visit {k}</div>")) for k in range(10, 18)]
+    got = site_templates.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in got.collect()}
+    assert all(got[k] == f"own text {k} of New York city" for k in range(8))
+    assert all(got[k] == "Copied the same text" for k in range(10, 18))
