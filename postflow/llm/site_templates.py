@@ -57,14 +57,25 @@ class Element:
 
 
 class Tree(HTMLParser):
-    """Builds elements from tags, whether or not they are closed."""
+    """Builds elements from tags, whether or not they are closed.
+
+    A class or id never drops an article, nor what holds the page's articles:
+    there its words speak of the layout, as in ``has-sidebar``. Articles that lie in more
+    such elements than others do, like comments below a post, are not the page's.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", False, False)
         self.open = [self.root]
+        self.marked: set[Element] = set()
+        self.articles: list[tuple[str, set[Element]]] = []
         self.feed(html)
         self.close()
+        around = [marked for tag, marked in self.articles if tag == "article"] or [marked for _, marked in self.articles]
+        least = min(map(len, around), default=0)
+        for element in self.marked.difference(*(marked for marked in around if len(marked) == least)):
+            element.dropped = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         ends = CLOSES.get(tag, ())
@@ -80,9 +91,14 @@ class Tree(HTMLParser):
         dropped = (
             tag in DROPPED
             or tag == "header" and not inside.content
-            or tag not in ("html", "body") and ((own.get("role") or "").lower() in ROLES or bool(MARKS.search(named)) or "hidden" in own)
+            or tag not in ("html", "body") and ((own.get("role") or "").lower() in ROLES or "hidden" in own)
         )
         element = Element(tag, dropped, inside.content or tag in CONTENT and not dropped)
+        if tag in CONTENT:
+            if not dropped and not any(e.dropped for e in self.open):
+                self.articles.append((tag, self.marked.intersection(self.open)))
+        elif tag not in ("html", "body") and MARKS.search(named):
+            self.marked.add(element)
         inside.parts.append(element)
         if tag not in VOID:
             self.open.append(element)

@@ -49,6 +49,13 @@ def test_text_of_one_page():
     assert site_templates.main_text(None) == site_templates.main_text("") == ""
 
 
+def test_words_about_the_layout_drop_no_article():
+    assert site_templates.main_text("<main class='has-sidebar'><p>text</p></main>") == "text"
+    assert site_templates.main_text("<div class='layout no-sidebar'><article class='tag-social'>text</article></div>") == "text"
+    post = "<main><div class='no-sidebar'><article>text</article><div class='comments'><article>me too</article></div></div></main>"
+    assert site_templates.main_text(post) == "text"
+
+
 def test_subtrees_that_recur_on_a_host_go(spark):
     teaser = "<div><p>Read our other pages</p></div>"
     rows = [(k, f"https://a.example/{k}", f"<body>{teaser}<div><p>own text {k}</p></div>") for k in range(8)]
