@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A subtree is template if it is on this many pages of a host and on this part of them. The part
-#: bounds how many templates a host can have: a page's subtrees, divided by it.
-TEMPLATE_PAGES, TEMPLATE_PART = 5, 0.05
+from postflow.workspace import reliable_checkpoint
+
+#: A subtree is template if it is on this many pages of a host with different articles.
+TEMPLATE_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -202,20 +203,20 @@ def host(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``(host, templates)``: hashes of the subtrees that recur on many pages of each host."""
-    rows = pages.select(host(F.col("url")).alias("host"), "html").where(F.col("host").isNotNull())
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    hashed = rows.select("host", F.arrow_udf(_subtrees, _SUBTREES)("html").alias("s")).select("host", "s.article", F.explode("s.subtrees").alias("subtree"))
-    counts = hashed.groupBy("host", "subtree").agg(F.count_distinct("article").alias("n"))
-    many = counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("n") >= TEMPLATE_PART * F.col("pages"))
-    return many.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    """``(page_id, templates)``: hashes of each page's own subtrees that recur on its host."""
+    rows = pages.select("page_id", host(F.col("url")).alias("host"), "html").where(F.col("host").isNotNull())
+    hashed = reliable_checkpoint(rows.select("page_id", "host", F.arrow_udf(_subtrees, _SUBTREES)("html").alias("s")))
+    own = hashed.select("page_id", "host", "s.article", F.explode("s.subtrees").alias("subtree"))
+    own = own.select("page_id", "article", "subtree", F.xxhash64("host", "subtree").alias("block"))
+    recurring = own.groupBy("block").agg(F.count_distinct("article").alias("n")).where(F.col("n") >= TEMPLATE_PAGES).select("block")
+    return own.join(recurring, "block").groupBy("page_id").agg(F.collect_list("subtree").alias("templates"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` of every page; null and empty pages give an empty text.
 
     Pages without a host have no templates; only what their elements say counts.
+    ``page_id`` is unique and not null.
     """
-    rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    known = rows.join(site_templates(pages), "host", "left")
+    known = pages.select("page_id", "url", "html").join(site_templates(pages), "page_id", "left")
     return known.select("page_id", "url", F.arrow_udf(_extracted, "string")("html", "templates").alias("text"))

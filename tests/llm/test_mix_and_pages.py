@@ -73,3 +73,10 @@ def test_blocks_that_recur_inside_articles_go_and_copied_articles_stay(spark):
     got = {r.page_id: r.text for r in got.collect()}
     assert all(got[k] == f"own text {k} of New York city" for k in range(8))
     assert all(got[k] == "Copied the same text" for k in range(10, 18))
+
+
+def test_a_block_on_few_of_many_pages_of_a_host_goes(spark):
+    menu = "<div><p>More from this section</p></div>"
+    rows = [(k, f"https://a.example/{k}", page(f"<p>own text {k}</p>{menu if k < 6 else ''}")) for k in range(200)]
+    got = site_templates.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert all(r.text == f"own text {r.page_id}" for r in got.collect())
