@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs carry a guarantee on how much good text they reject.
 
 Each rule rejects texts in which some share (of symbols, repeated words, ...)
-reaches a cutoff. Cutoffs are chosen per stratum from labelled documents: an
-exact binomial test must show that fewer than a given part of all good texts
-reach it, at a level divided by the number of cutoffs tried in all strata
-(Bonferroni), so that with the stated confidence *every* chosen cutoff keeps its
-promise. Of the proven cutoffs, the one that separates the labelled texts best
-is used; a stratum with too few labels to prove anything rejects nothing.
+reaches a cutoff. Cutoffs are chosen per stratum from labelled documents. They
+join a set one by one in a fixed order, the strictest of each share first, and
+an exact binomial test must show that the set as a whole rejects fewer than a
+given part of all good texts. The first failure ends the sequence, so the tests
+of a stratum need no correction for their number; the level is only divided by
+the number of strata. Whatever is chosen from a proven set rejects no more than
+the set, so for each share the cutoff that separates the labelled texts best is
+used. A stratum with too few labels to prove anything rejects nothing.
 
 Everything is a column expression or a DataFrame operation.
 """
@@ -23,7 +25,7 @@ SYMBOLS = r"#*$%&|<>"
 WINDOW_WORDS = 8
 #: At most this part of a stratum's good texts may be rejected, over all rules together.
 FALSE_REJECTION = 0.05
-#: Chance that some chosen cutoff breaks its promise, at most.
+#: Chance that the rules of some stratum reject more than that, at most.
 ERROR_LEVEL = 0.05
 #: Cutoffs tried for each share, as hundredths.
 CUTOFFS = {
@@ -33,6 +35,10 @@ CUTOFFS = {
     "repeat_share": (5, 10, 15, 20, 25, 30),
     "dup_line_share": (10, 20, 30, 40, 50, 70),
 }
+#: The order in which cutoffs join the tested set: the highest of each share, then the next ones.
+SEQUENCE = [
+    (share, cuts[-rank] / 100) for rank in range(1, max(map(len, CUTOFFS.values())) + 1) for share, cuts in CUTOFFS.items() if rank <= len(cuts)
+]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -124,25 +130,30 @@ def choose_cutoffs(labelled: DataFrame) -> DataFrame:
 
     ``labelled`` has the columns of ``measures``, ``stratum`` and ``good`` (boolean).
     """
-    tried = [(share, cut / 100) for share, cuts in CUTOFFS.items() for cut in cuts]
-    reached = [(share, cut, _shares()[share] >= cut) for share, cut in tried]
-    counts = labelled.where(~base_failed()).groupBy("stratum").agg(
+    rows = labelled.where(~base_failed()).select("stratum", "good", *[value.alias(share) for share, value in _shares().items()])
+    reached = [F.col(share) >= cut for share, cut in SEQUENCE]
+    # The first of the sequence that rejects a text; all sets from there on do.
+    rows = rows.withColumn("first", F.coalesce(*[F.when(hit, k) for k, hit in enumerate(reached)], F.lit(len(SEQUENCE))))
+    counts = rows.groupBy("stratum").agg(
         F.count_if("good").alias("n"),
         F.array(
             *[
-                F.struct(F.lit(share).alias("share"), F.lit(cut).alias("cutoff"), F.count_if(F.col("good") & hit).alias("wrong"), F.count_if(~F.col("good") & hit).alias("right"))
-                for share, cut, hit in reached
+                F.struct(
+                    F.lit(k).alias("k"), F.lit(share).alias("share"), F.lit(cut).alias("cutoff"), F.count_if(F.col("good") & (F.col("first") <= k)).alias("rejected"),
+                    F.count_if(F.col("good") & hit).alias("wrong"), F.count_if(~F.col("good") & hit).alias("right"),
+                )
+                for k, ((share, cut), hit) in enumerate(zip(SEQUENCE, reached))
             ]
         ).alias("tried"),
     )
-    limit = FALSE_REJECTION / len(CUTOFFS)
-    level = F.lit(ERROR_LEVEL / len(tried)) / F.col("n_strata")
     # One row for each stratum.
-    strata = counts.withColumn("n_strata", F.count("*").over(Window.partitionBy()))
-    each = strata.select("stratum", "n", "n_strata", F.inline("tried"))
-    # Where as many good texts as the limit reach a cutoff, no test can prove it.
-    possible = each.where((F.col("wrong") < limit * F.col("n")) & (F.col("right") > F.col("wrong")))
-    proven = possible.where(binomial_tail(F.col("wrong"), F.col("n"), limit) <= level)
+    strata = counts.withColumn("level", F.lit(ERROR_LEVEL) / F.count("*").over(Window.partitionBy()))
+    each = strata.select("stratum", "n", "level", F.inline("tried"))
+    # Where as many good texts as the limit are rejected, no test can prove the set.
+    possible = F.col("rejected") < FALSE_REJECTION * F.col("n")
+    shown = F.when(possible, binomial_tail(F.col("rejected"), F.col("n"), FALSE_REJECTION) <= F.col("level")).otherwise(False)
+    until = Window.partitionBy("stratum").orderBy("k")
+    proven = each.withColumn("proven", F.min(shown).over(until)).where(F.col("proven") & (F.col("right") > F.col("wrong")))
     best = lambda share: F.max_by(F.when(F.col("share") == share, F.col("cutoff")), F.when(F.col("share") == share, F.struct(F.col("right") - F.col("wrong"), F.col("cutoff"))))
     return proven.groupBy("stratum").agg(*[best(share).alias(share) for share in CUTOFFS])
 

@@ -66,3 +66,12 @@ def test_rules_keep_all_but_the_base_failures_where_labels_prove_nothing(spark):
     docs = spark.createDataFrame([(1, text, "en"), (2, text + " ####" * 9, None), (3, None, "en")], "doc_id long, text string, lang string")
     got = quality_rules.apply_rules(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
     assert {r.doc_id: r.kept for r in got.collect()} == {1: True, 2: True, 3: False}
+
+
+def test_a_hundred_good_labels_prove_a_rule(spark):
+    words = " ".join(f"word{chr(97 + k)}" for k in range(25))
+    rows = [(k, words if k < 100 else f"{words} {'#' * 90}", "en") for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k < 100)) for k in range(110)], "doc_id long, quality int")
+    got = quality_rules.apply_rules(docs, labels).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(100)) and not any(r.base_failed for r in got)
