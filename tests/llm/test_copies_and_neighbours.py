@@ -58,6 +58,20 @@ def test_repeated_passages_go_and_short_phrases_stay(spark):
     assert got[2].text == "Short one." and got[3].text == "Short one." and got[4].text is None and got[5].text == ""
 
 
+def test_passages_go_exactly_wherever_they_start_in_a_sentence(spark):
+    draw = random.Random(5)
+    rows, want = [], {}
+    for k, n in enumerate([15, 16, 20, 55, 55, 200]):
+        passage, (a, b, c, d) = " ".join(prose(draw, n)), (" ".join(prose(draw, 20)) for _ in range(4))
+        rows += [(2 * k, f"{a} {passage} {b}."), (2 * k + 1, f"{c} {passage} {d}.")]
+        want |= {2 * k: rows[-2][1], 2 * k + 1: f"{c} {d}."}
+    line = " ".join(prose(draw, 18))
+    rows.append((90, f"{line}\n{line}\n{line}\nend"))
+    want[90] = f"{line}\nend"
+    got = unit_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
 def test_neighbours_with_copies_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(k, rng.normal(size=8).tolist()) for k in range(400)]
