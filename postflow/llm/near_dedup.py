@@ -1,11 +1,12 @@
 """Near-duplicate documents by ProbMinHash signatures over five-word shingles.
 
-A document is a weighted set: its shingles, each with its number of
-occurrences. Every shingle sends arrivals to the signature's registers as a
-Poisson process whose rate is its weight; each register keeps the shingle that
-came first, and a shingle stops once its next arrival is too late for every
-register. Two signatures agree in a register with the probability Jaccard
-similarity of the documents.
+A document is the set of its shingles, each of weight 1 however often it occurs,
+so that a line repeated more often in one copy doesn't part it from another.
+Every shingle sends arrivals to the signature's registers as a Poisson process
+whose rate is its weight; each register keeps the shingle that came first, and a
+shingle stops once its next arrival is too late for every register. Two
+signatures agree in a register with the probability Jaccard similarity of the
+documents.
 
 Banding finds candidates, and the exact Jaccard similarity of the shingle sets
 decides. Copies are collapsed before, and a bucket of documents is first linked
@@ -86,7 +87,8 @@ def _signed(texts: pa.Array) -> pa.Array:
             continue
         order = np.arange(len(found), dtype=np.uint64)
         a, b = (int(_mixed(found ^ _mixed(order + np.uint64(seed))).sum().astype(np.int64)) for seed in (1, 1 << 40))
-        owner = signature(*np.unique(found, return_counts=True))
+        elements = np.unique(found)
+        owner = signature(elements, np.ones(len(elements)))
         bands = np.arange(BANDS, dtype=np.uint64)
         for row in owner.reshape(BANDS, ROWS).T:
             bands = _mixed(bands * _GOLDEN + row)

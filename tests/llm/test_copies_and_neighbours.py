@@ -36,6 +36,13 @@ def test_classes_equal_exhaustive_comparison(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(classes))
 
 
+def test_texts_that_differ_in_how_often_a_line_repeats_are_one_class(spark):
+    draw = random.Random(6)
+    body, line = " ".join(prose(draw, 150)), " ".join(prose(draw, 10))
+    docs = spark.createDataFrame([(1, f"{body} {line}"), (2, body + f" {line}" * 20)], "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == {1}
+
+
 def test_signatures_agree_as_often_as_the_weights_overlap():
     elements = near_dedup.shingles(" ".join(map(str, range(304))))
     x, y = near_dedup.signature(elements[:200], np.ones(200)), near_dedup.signature(elements[100:], np.ones(200))
