@@ -11,14 +11,18 @@ from postflow.llm import (
     codec,
     compression_quality,
     language_id,
+    manifest,
     mixing,
     near_dedup,
     nearest_neighbours,
+    phrases,
     quality_rules,
+    sharding,
     site_templates,
     token_counts,
     unit_dedup,
 )
+from postflow.llm.running import written
 from postflow.llm.sampling import fold, labelled_sample
 from postflow.sources.tables import read_table
 
@@ -26,6 +30,8 @@ from postflow.sources.tables import read_table
 PER_LABEL = 1500
 TOKEN_LIMIT = 4096
 GOOD_SCORE = 0.7
+SHARDS = 40
+TOP_PHRASES = 2000
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -115,3 +121,35 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of equal row counts, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    size, crc = (F.octet_length(text) + 16).cast("long"), F.crc32(text).cast("long")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), crc.alias("text_crc32"), F.md5("text").alias("link"))
+    placed = sharding.sharded(written(docs, "sizes"), "link", SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it tells a third of them, put in lower case, from the originals."""
+    docs = read_table(spark, data_dir, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    leaf, seen = (manifest.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text) for text in (F.col("text"), altered))
+    leaves = written(docs.select("doc_id", "lang", leaf.alias("leaf"), seen.alias("seen")), "leaves")
+    proved = manifest.proofs(leaves, "lang", "doc_id").withColumn("folded_root", manifest.folded(F.col("seen"), F.col("proof")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    found = phrases.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+    return phrases.top_phrases(found, TOP_PHRASES).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
