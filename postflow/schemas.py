@@ -52,6 +52,9 @@ SUMMARY_SCHEMA = StructType(
 
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
 
+# A summary as one JSON document.
+DOCUMENT_SCHEMA = StructType([StructField("_id", LongType()), StructField("document", StringType())])
+
 ARCHIVE_SCHEMA = StructType(
     [StructField("value", StringType()), StructField("run_file", StringType())]
 )

@@ -25,40 +25,56 @@ def to_messages(posts: DataFrame) -> DataFrame:
     return posts.select(F.col("id").cast("string").alias("key"), encode_post().alias("value"))
 
 
+def kafka_sink_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> dict[str, str]:
+    """Options for publishing to the post topic."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+
+
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> None:
     """Publish messages to the topic (needs Spark's Kafka connector)."""
-    (
+    messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
+
+
+def kafka_stream_writer(messages: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str = DEFAULT_TOPIC) -> DataStreamWriter:
+    """Stream writer publishing to the topic (needs Spark's Kafka connector).
+
+    No message is lost; one may be sent again after a failure, which the speed
+    layer's store recognises by its id.
+    """
+    return (
         messages.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
+        .writeStream.format("kafka")
+        .options(**kafka_sink_options(bootstrap_servers, topic))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
     )
 
 
-def write_folder(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC) -> None:
-    """Append messages to a message folder in the columns of a topic read.
+def _topic_rows(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages in the columns of a topic read.
 
     ``partition`` and ``offset`` are left null: a folder has no log positions.
+    ``sources.topic.published_stream`` gives each message one by its file.
     """
-    (
-        messages.select(
-            "key",
-            "value",
-            F.lit(topic).alias("topic"),
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-        )
-        .write.mode("append")
-        .parquet(path)
+    return messages.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
     )
 
 
-def folder_stream_writer(messages: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def write_folder(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC) -> None:
+    """Append messages to a message folder."""
+    _topic_rows(messages, topic).write.mode("append").parquet(path)
+
+
+def folder_stream_writer(messages: DataFrame, path: str, checkpoint: str, topic: str = DEFAULT_TOPIC) -> DataStreamWriter:
     """Stream writer publishing messages into a message folder, exactly once."""
     return (
-        messages.select("key", "value")
+        _topic_rows(messages, topic)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)

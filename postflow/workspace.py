@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(at)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df`` materialised in the shared checkpoint folder, lineage cut.
 
