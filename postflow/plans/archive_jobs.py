@@ -58,6 +58,27 @@ def archive_partition_by_day(spark: SparkSession, data_dir: str, output: str | N
     return spark.read.schema(_DAY_ARCHIVE_SCHEMA).parquet(path).select("value", "day")
 
 
+def archive_topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that only the topic or only the archive has, compared as whole strings.
+
+    Copies are counted before the shuffle, so that a value sent often is one row.
+    ``id_on_other_side`` tells that the other side has the post with another value.
+    """
+    sides = {"topic": tables.topic_messages(spark, data_dir), "archive": tables.archive_lines(spark, data_dir)}
+    values = [rows.where("value is not null").select("value", *[F.lit(int(side == s)).alias(s) for s in sides]) for side, rows in sides.items()]
+    rows = values[0].unionByName(values[1])
+    lone = rows.groupBy("value").agg(F.sum("topic").alias("topic"), F.sum("archive").alias("archive")).where("topic = 0 or archive = 0")
+    lone = decode_messages(lone)
+    lone = lone.withColumn("id", F.when(F.col("reject_reason").isNull(), F.col("id")))
+    posts = decode_messages(rows).where("reject_reason is null").groupBy("id").agg(F.max("topic").alias("in_topic"), F.max("archive").alias("in_archive"))
+    joined = lone.select("value", "topic", "archive", "id").join(posts.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
+    other = F.when(F.col("topic") > 0, F.col("in_archive")).otherwise(F.col("in_topic"))
+    return joined.select(
+        "value", F.when(F.col("topic") > 0, "topic").otherwise("archive").alias("side"), (F.col("topic") + F.col("archive")).alias("n_rows"),
+        "id", (F.coalesce(other, F.lit(0)) > 0).alias("id_on_other_side"),
+    )
+
+
 # DuckDB statements of the same results, for tests.
 _DECODED = f"WITH dec AS ({decoded_messages_sql('archive_lines')})"
 
@@ -81,3 +102,16 @@ FROM dec GROUP BY run_file"""
 
 ARCHIVE_PARTITION_BY_DAY_SQL = f"""{_DECODED}
 SELECT value, CAST({created_ts_sql("CASE WHEN reason IS NULL THEN created END")} AS DATE) AS day FROM dec"""
+
+
+ARCHIVE_TOPIC_COVERAGE_SQL = f"""WITH t AS ({decoded_messages_sql('topic_messages')}), a AS ({decoded_messages_sql('archive_lines')}),
+lone AS (
+  SELECT value, 'topic' AS side, count(*) AS n_rows, min(id) AS id FROM t
+  WHERE value IS NOT NULL AND value NOT IN (SELECT value FROM archive_lines WHERE value IS NOT NULL) GROUP BY value
+  UNION ALL
+  SELECT value, 'archive' AS side, count(*) AS n_rows, min(id) AS id FROM a
+  WHERE value IS NOT NULL AND value NOT IN (SELECT value FROM topic_messages WHERE value IS NOT NULL) GROUP BY value)
+SELECT value, side, n_rows, id,
+       coalesce(CASE side WHEN 'topic' THEN id IN (SELECT id FROM a WHERE id IS NOT NULL)
+                          ELSE id IN (SELECT id FROM t WHERE id IS NOT NULL) END, false) AS id_on_other_side
+FROM lone"""

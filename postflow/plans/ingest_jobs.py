@@ -10,7 +10,6 @@ from postflow.functions.timefmt import created_ts_sql, format_created, parse_cre
 from postflow.sinks import messages as message_sink
 from postflow.sources import tables
 from postflow.sources.topic import folder_batch
-from postflow.streaming.runner import with_trigger
 from postflow.workspace import fresh_dir
 
 
@@ -62,13 +61,3 @@ FROM feed_statuses"""
 PARSE_CREATED_TIME_SQL = f"""
 SELECT _id, ({created_ts_sql('created')}) AT TIME ZONE 'UTC' AS created_ts FROM stored_summaries"""
 
-
-def publish_feed_stream(statuses_stream: DataFrame, folder: str, checkpoint: str):
-    """Start publishing a stream of statuses as messages into a message folder.
-
-    The same normalising and encoding as the batch ingest; the file sink and
-    its checkpoint make each status appear once however often the query is
-    restarted. Returns the streaming query.
-    """
-    messages = message_sink.to_messages(normalize(statuses_stream))
-    return with_trigger(message_sink.folder_stream_writer(messages, folder, checkpoint)).start()

@@ -85,6 +85,18 @@ def folder_stream(
     return reader.load(stream_path(path)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
+def published_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Messages read as they are published into a folder by ``sinks.messages.folder_stream_writer``.
+
+    Only committed messages are seen. Each has a position of its own: a number
+    made from its file's name as ``partition``, its row in the file as ``offset``.
+    The folder must exist.
+    """
+    rows = spark.readStream.schema(MESSAGE_SCHEMA).parquet(path)
+    log = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(1 << 31)).cast("int")
+    return rows.select("key", "value", "topic", log.alias("partition"), F.col("_metadata.row_index").alias("offset"), "timestamp")
+
+
 def folder_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A folder of messages read as a batch DataFrame."""
     return spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(path)

@@ -13,7 +13,7 @@ from postflow.plans import language_jobs, sentiment_jobs, summary_jobs
 from postflow.sinks.summary_store import SummaryStore
 from postflow.sources import tables
 from postflow.sources.topic import folder_stream
-from postflow.streaming import speed_jobs, topic_jobs
+from postflow.streaming import live_feed, speed_jobs, topic_jobs
 from postflow.streaming.runner import drain
 from postflow.streaming.speed_layer import SpeedLayerPaths, start_speed_layer
 from postflow.workspace import fresh_dir
@@ -134,7 +134,7 @@ def test_streamed_feed_publishes_the_same_messages(spark):
     path = data_dir("sf0.01")
     root = fresh_dir(spark, "feed-stream-test")
     statuses = stored_table_stream(spark, path, tables.FEED_STATUSES, STATUS_SCHEMA)
-    q = ingest_jobs.publish_feed_stream(statuses, f"{root}/messages", f"{root}/_checkpoint")
+    q = live_feed.publish_feed_stream(statuses, f"{root}/messages", f"{root}/_checkpoint")
     drain(q)
     streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/messages").select("key", "value").collect())
     batch = Counter(tuple(r) for r in ingest_jobs.ingest_statuses_to_topic(spark, path).collect())
