@@ -102,10 +102,13 @@ class PieceVocabulary:
         if known is None:
             if len(self._holds) >= MEMO_WORDS:
                 self._holds.clear()
-            known = self.built(right) is not None if left is None else self._never_crossed(left, right)
-            self._holds[right, left] = known
+            known = self._holds[right, left] = self.check(right, left)
         return known
 
+    def check(self, right: str, left: str | None) -> bool:
+        """``holds``, worked out anew."""
+        return self.built(right) is not None if left is None else self._never_crossed(left, right)
+
     def _never_crossed(self, left: str, right: str) -> bool:
         """Replay both pieces' merges, best first, and look for a better one across the cut."""
         of_left, of_right = self.built(left), self.built(right)

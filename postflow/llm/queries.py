@@ -45,12 +45,9 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every document and the text they decode to."""
-    model = piece_model()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.select("doc_id", codec.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", codec.decode(F.col("ids"), model).alias("text")
-    )
+    model, docs = piece_model(), read_table(spark, data_dir, "documents")
+    done = docs.select("doc_id", codec.round_trip(F.col("text"), model).alias("r"))
+    return done.select("doc_id", F.size("r.ids").cast("long").alias("n_tokens"), "r.ids", "r.text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,9 @@ def test_ids_counts_and_text_equal_the_library(model):
     library = coder.vocabulary.processor
     for text in ODD + made_up(2000):
         want = library.encode(text)
-        assert codec.np.frombuffer(coder.encode(text), codec.np.int32).tolist() == want
+        assert codec.np.frombuffer(next(coder.encode_all([text])), codec.np.int32).tolist() == want
         assert (counter.counts(text) or [0])[-1] == len(want)
-        assert coder.decode(coder.encode(text)) == text
+        assert coder.decode(next(coder.encode_all([text]))) == text
 
 
 def test_chunk_maps_compose_in_any_order(model, monkeypatch):
