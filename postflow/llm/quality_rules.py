@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postflow.llm.running import written
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 SYMBOLS = r"#*$%&|<>"
 WINDOW_WORDS = 8
@@ -166,10 +168,11 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> Da
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 1).alias("good"))
     rows = docs.select("doc_id", "text", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"))
-    counted = lambda df, *more: df.select("doc_id", "stratum", *more, measures(F.col("text")).alias("m")).select("doc_id", "stratum", *more, "m.*")
-    cutoffs = choose_cutoffs(counted(rows.join(known, "doc_id"), "good"))
+    # Each text is measured once; only its counts are joined with the labels.
+    counted = written(rows.select("doc_id", "stratum", measures(F.col("text")).alias("m")).select("doc_id", "stratum", "m.*"), "measures")
+    cutoffs = choose_cutoffs(counted.join(known, "doc_id"))
     # One row for each stratum.
-    ruled = counted(rows).join(cutoffs, "stratum", "left")
+    ruled = counted.join(cutoffs, "stratum", "left")
     fails = F.lit(False)
     for share, value in _shares().items():
         fails = fails | F.coalesce(value >= F.col(share), F.lit(False))
