@@ -160,7 +160,7 @@ def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     ``text`` holds the words taken, with the white space before them; a document
     that a pass takes whole keeps its text as it is. Other columns are kept.
     """
-    taken = pieces.groupBy("doc_id", "pass").agg(F.sum("words").alias("_words"), F.collect_list(F.struct("from_word", "words")).alias("_runs"))
+    taken = pieces.groupBy("doc_id", F.col("pass").alias("_pass")).agg(F.sum("words").alias("_words"), F.collect_list(F.struct("from_word", "words")).alias("_runs"))
     word = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     runs = F.transform(F.array_sort("_runs"), lambda r: F.array_join(F.slice(F.col("_all")[0], (r["from_word"] + 1).cast("int"), r["words"].cast("int")), ""))
     rows = docs.join(taken, "doc_id").withColumn("_all", F.when(F.col("_words") < n_words(F.col("text")), F.array(word)))

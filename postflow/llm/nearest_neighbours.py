@@ -1,6 +1,6 @@
 """Nearest vectors by cosine, from one navigable small-world graph per shard.
 
-Equal vectors are collapsed first. Shards of bounded size are built into
+Vectors of one direction are collapsed first. Shards of bounded size are built into
 hierarchical graphs: every vector is on the ground layer, one in sixteen also on
 the layer above, and so on. A layer's links are a flat array with a fixed number
 of places for each node. Searches go down the layers with a set of best nodes
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from postflow.workspace import reliable_checkpoint
 
 SHARD_VECTORS = 4096
+#: Decimals to which vectors of one direction agree, relative to their largest component.
+DECIMALS = 10
 QUERY_BLOCK = 1024
 #: Nearest nodes considered for a node's links, links that it keeps itself, places for these and links back.
 CONSIDERED, OWN_LINKS, LINKS = 48, 16, 32
@@ -149,19 +151,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``. Null and zero vectors and those
     with a null, infinite or NaN component take no part; vectors of different
-    length aren't compared. Ties go to the smaller id. Of equal vectors, the
-    ``k + 1`` with the smallest ids stand for all, which is as many as any result can hold.
+    length aren't compared. Ties go to the smaller id. Of vectors of one direction,
+    to ten decimals of their largest component, the ``k + 1`` with the smallest ids
+    stand for all, which is as many as any result can hold.
     """
     usable = F.exists("v", lambda x: x != 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select("vec_id", is_query.alias("asks"), F.col("embedding").cast("array<double>").alias("v")).where(usable)
-    first = Window.partitionBy("v").orderBy("vec_id")
-    ranked = rows.select("vec_id", "v").withColumn("r", F.row_number().over(first)).where(F.col("r") <= k + 1)
-    equal = ranked.groupBy("v").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
-    equal = reliable_checkpoint(equal.select("v", "ids", F.get("ids", F.lit(0)).alias("key"), F.size("v").alias("dim")))
+    most = F.array_max(F.transform("v", F.abs))
+    # Adding zero makes the two zeros one.
+    direction = F.to_json(F.transform("v", lambda x: F.round(x / F.col("most"), DECIMALS) + 0.0))
+    rows = rows.withColumn("most", most).select("vec_id", "asks", "v", F.sha2(direction, 256).alias("direction"))
+    first = Window.partitionBy("direction").orderBy("vec_id")
+    ranked = rows.select("vec_id", "v", "direction").withColumn("r", F.row_number().over(first)).where(F.col("r") <= k + 1)
+    equal = ranked.groupBy("direction").agg(F.min_by("v", "vec_id").alias("v"), F.array_sort(F.collect_set("vec_id")).alias("ids"))
+    equal = reliable_checkpoint(equal.select("direction", "v", "ids", F.get("ids", F.lit(0)).alias("key"), F.size("v").alias("dim")))
     n_shards = -(-equal.count() // SHARD_VECTORS) or 1
-    index = equal.groupBy(F.pmod(F.xxhash64("key"), F.lit(n_shards)).cast("int").alias("shard"), "dim").applyInArrow(_build_shard, _INDEX)
+    index = equal.select("key", "v", F.pmod(F.xxhash64("key"), F.lit(n_shards)).cast("int").alias("shard"), "dim").groupBy("shard", "dim").applyInArrow(_build_shard, _INDEX)
 
-    asking = reliable_checkpoint(rows.where("asks").join(equal, "v").select("vec_id", "key"))
+    asking = reliable_checkpoint(rows.where("asks").select("vec_id", "direction").join(equal, "direction").select("vec_id", "key"))
     asked = equal.join(asking.select("key").distinct(), "key", "left_semi")
     n_blocks = -(-asked.count() // QUERY_BLOCK) or 1
     blocks = asked.groupBy("dim", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")).agg(F.collect_list(F.struct("key", "v")).alias("q"))

@@ -40,6 +40,8 @@ MARKS = re.compile(
     re.I,
 )
 CONTENT = frozenset({"article", "main"})
+#: What can be template inside an article; a paragraph or heading of its own text never is.
+CONTAINERS = CONTENT | frozenset("div section ul ol dl table details fieldset figure blockquote".split())
 _SUBTREES = "struct<article: bigint, subtrees: array<bigint>>"
 #: An opened element of the first kind ends an open one of the second.
 CLOSES = {t: {"p"} for t in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()} | {
@@ -140,7 +142,8 @@ def _hashes(root: Element) -> tuple[int, dict[int, int]]:
     """A hash of the page's article, and one for each subtree that can be a template, by the element's identity.
 
     A subtree's hash is of its tags and text. It can be a template if it holds a
-    word but no article, and isn't a phrase within running text. Of several
+    word but no article, and isn't a phrase within running text; inside an
+    article it must be a container. Of several
     articles the longest is the page's; a page without any is one as a whole.
     """
     found: dict[int, int] = {}
@@ -164,7 +167,7 @@ def _hashes(root: Element) -> tuple[int, dict[int, int]]:
         whole[id(element)] = f"\x02{digest}", size, worded, holds or article
         if not holds and (article or element is root):
             longest = max(longest, (size, digest))
-        if worded and not holds and not phrase and element.tag not in ("html", "body"):
+        if worded and not holds and not phrase and element.tag not in ("html", "body") and (element.tag in CONTAINERS or not element.content):
             found[id(element)] = digest
     return longest[1], found
 

@@ -96,3 +96,22 @@ def test_neighbours_with_copies_ties_and_unusable_vectors(spark):
         found += len(set(np.lexsort((ids, -near))[:5].tolist()) & set(got[q]))
     assert got[0] == [400, 401, 402, 403, 404] and set(got) == set(range(0, 430, 50))
     assert found >= 0.9 * 5 * 9
+
+
+def test_vectors_of_one_direction_tie_by_id(spark):
+    rows = [(k, [3.0 * (1 + k * 0.37), -1.0 * (1 + k * 0.37), 0.0]) for k in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours.nearest(vectors, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
+def test_recall_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "SHARD_VECTORS", 200)
+    points = np.random.default_rng(5).normal(size=(1500, 12))
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours.nearest(vectors, F.col("vec_id") % 50 == 0).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit[::50] @ unit.T
+    near[np.arange(30), np.arange(30) * 50] = -2
+    want = {(50 * q, int(v)) for q, row in enumerate(near) for v in np.argsort(-row)[:5]}
+    assert len(found & want) >= 0.9 * len(want)

@@ -80,3 +80,17 @@ def test_a_block_on_few_of_many_pages_of_a_host_goes(spark):
     rows = [(k, f"https://a.example/{k}", page(f"<p>own text {k}</p>{menu if k < 6 else ''}")) for k in range(200)]
     got = site_templates.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert all(r.text == f"own text {r.page_id}" for r in got.collect())
+
+
+def test_mixed_documents_keep_a_column_named_like_an_internal_one(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s", "x"), (2, "d e", "t", None)], "doc_id long, text string, source string, pass string")
+    sizes = docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
+    texts = mixing.mixed_documents(docs, mixing.mix(sizes, mixing.targets(sizes)))
+    assert texts.columns == docs.columns and {r["pass"] for r in texts.collect()} <= {"x", None}
+
+
+def test_paragraphs_and_headings_that_articles_share_stay(spark):
+    recipe = "<h2>Ingredients</h2><p>{} eggs</p><h2>Method</h2><p>Preheat the oven to 180 degrees.</p>"
+    rows = [(k, f"https://a.example/{k}", page(recipe.format(k) + "<div><p>Read more recipes</p></div>")) for k in range(8)]
+    got = site_templates.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert all(r.text == f"Ingredients {r.page_id} eggs Method Preheat the oven to 180 degrees." for r in got.collect())
