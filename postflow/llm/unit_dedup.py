@@ -128,6 +128,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     anchored, around, without = F.arrow_udf(_anchored, _ANCHORS), F.arrow_udf(_around, _AROUND), F.arrow_udf(_without, _CUT)
     anchors = docs.select("doc_id", anchored("text").alias("a")).select("doc_id", F.explode(F.arrays_zip("a.place", "a.digest")).alias("a"))
     anchors = anchors.select("doc_id", F.col("a.place").alias("place"), F.col("a.digest").alias("digest"))
+    # Dealt out once for both the grouping and the join: both read the same columns,
+    # and neither adds a filter for nulls of its own.
+    anchors = anchors.where("doc_id is not null and digest is not null").repartition("digest")
     first = F.min(F.struct("doc_id", "place")).alias("first")
     keepers = anchors.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1").select("digest", "first.*")
     kept = keepers.groupBy("doc_id").agg(F.collect_list(F.struct("place", "digest")).alias("kept"))
