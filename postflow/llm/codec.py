@@ -10,7 +10,7 @@ size fit the window as a whole: a batch's new ones are searched together, and re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +24,7 @@ from postflow.llm.pieces import MEMO_STATES, SPACE, WORD_CHARS, PieceVocabulary
 #: needs for each beside its text and ids; pairs of pieces beyond MEMO_PAIRS.
 MEMO_BYTES, WORD_BYTES, MEMO_PAIRS = 64 << 20, 220, 1 << 20
 #: Characters of text, and new words, that are worked on together.
-TOGETHER_CHARS, WORDS_TOGETHER = 1 << 20, 1 << 14
+TOGETHER_CHARS, WORDS_TOGETHER = 1 << 20, 1 << 12
 
 
 def committed(vocabulary: PieceVocabulary, text: str) -> Iterator[list[str]]:
@@ -165,7 +165,7 @@ class Codec:
             self.vocabulary.forget()
         return b"".join(self._piece(p) for pieces in committed(self.vocabulary, segment) for p in pieces)
 
-    def encode_all(self, texts: Iterator[str | None]) -> Iterator[bytes]:
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text. Texts are taken together up to some length, so that new words are searched at once."""
         texts, more, known = iter(texts), True, self._words
         while more:
@@ -199,12 +199,13 @@ def codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def _packed(texts: pa.Array, model: bytes) -> tuple[list[bytes], pa.Array]:
-    """Each text's ids, packed and as an array of lists."""
-    packed = list(codec(model).encode_all(t.as_py() for t in texts))
-    ends = np.cumsum([0, *map(len, packed)]) // 4
-    ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-    return packed, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+def _lists(packed: Iterable[bytes]) -> pa.Array:
+    """Packed ids as an array of lists, gathered in one buffer so that a batch is held once."""
+    ids, ends = bytearray(), [0]
+    for row in packed:
+        ids += row
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
 
 def encode(text: Column, model: bytes) -> Column:
@@ -212,7 +213,7 @@ def encode(text: Column, model: bytes) -> Column:
 
     Null and empty texts have no ids: an empty array.
     """
-    return F.arrow_udf(lambda texts: _packed(texts, model)[1], "array<int>")(text)
+    return F.arrow_udf(lambda texts: _lists(codec(model).encode_all(t.as_py() for t in texts)), "array<int>")(text)
 
 
 def round_trip(text: Column, model: bytes) -> Column:
@@ -220,8 +221,14 @@ def round_trip(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def both(texts: pa.Array) -> pa.Array:
-        packed, ids = _packed(texts, model)
-        return pa.StructArray.from_arrays([ids, pa.array(map(codec(model).decode, packed), pa.string())], ["ids", "text"])
+        own, decoded = codec(model), []
+
+        def packed() -> Iterator[bytes]:
+            for row in own.encode_all(t.as_py() for t in texts):
+                decoded.append(own.decode(row))
+                yield row
+
+        return pa.StructArray.from_arrays([_lists(packed()), pa.array(decoded, pa.string())], ["ids", "text"])
 
     return both(text)
 
