@@ -6,7 +6,9 @@ JVM per entry; these helpers build the whole literal as one SQL expression.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import zlib
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,13 +19,6 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def string_array(values: Iterable[str]) -> Column:
-    values = list(values)
-    if not values:
-        return F.array().cast("array<string>")
-    return F.expr("array(" + ", ".join(sql_string(v) for v in values) + ")")
-
-
 def int_array(values: Iterable[int]) -> Column:
     values = [int(v) for v in values]
     if not values:
@@ -31,9 +26,22 @@ def int_array(values: Iterable[int]) -> Column:
     return F.expr("array(" + ", ".join(str(v) for v in values) + ")")
 
 
-def string_to_int_array_map(mapping: dict[str, list[int]]) -> Column:
-    parts = [f"{sql_string(k)}, array({', '.join(str(int(x)) for x in v)})" for k, v in mapping.items()]
-    return F.expr("map(" + ", ".join(parts) + ")")
+def json_literal(value: object, kind: str) -> Column:
+    """A value of Spark type ``kind``, sent as one string whatever its length."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def lookup(mapping: dict[str, object], kind: str) -> Callable[[Column], Column]:
+    """What ``mapping`` holds for a key, of Spark type ``kind``; null for other keys.
+
+    Spark searches a map from its start, so entries are dealt into small maps by
+    the checksum of their key.
+    """
+    buckets: list[dict[str, object]] = [{} for _ in range(2 * len(mapping) + 1)]
+    for key, value in mapping.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = json_literal(buckets, f"array<map<string, {kind}>>")
+    return lambda key: F.try_element_at(F.get(table, (F.crc32(key) % len(buckets)).cast("int")), key)
 
 
 def is_in(col: Column, values: Iterable[str]) -> Column:

@@ -24,7 +24,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.literals import int_array, is_in, string_array, string_to_int_array_map
+from postflow.functions.literals import int_array, is_in, json_literal, lookup
 
 _PLAIN = re.compile(r"^\w+$", re.ASCII)
 
@@ -44,20 +44,20 @@ def _plan_list(stop_list):
 def remove_stop_words_expr(text: Column, stop_list) -> Column:
     """Text with the ordered stop list applied as patterns (see module doc).
 
-    The row's candidate entries are its plain stop words, found by testing
-    each token against a hash set of the list, plus every entry that is not a
-    plain word; they are applied in list order with repeats.
+    The row's candidate entries are its plain stop words, found by looking
+    each token up in the list's hash table, plus every entry that is not a
+    plain word; they are applied in list order with repeats. A lookup takes as
+    long for a long list as for a short one.
     """
     if not stop_list:
         return text
     positions, always = _plan_list(stop_list)
-    entries = string_array(stop_list)
+    entries = json_literal(list(stop_list), "array<string>")
     always_pos = int_array(always)
     if positions:
-        pos_map = string_to_int_array_map(positions)
-        present = F.array_distinct(F.filter(F.split(text, " ", -1), lambda t: is_in(t, positions)))
-        found = F.flatten(F.transform(present, lambda w: F.element_at(pos_map, w)))
-        order = F.array_sort(F.concat(found, always_pos))
+        tokens = F.array_distinct(F.split(text, " ", -1))
+        found = F.filter(F.transform(tokens, lookup(positions, "array<int>")), lambda p: p.isNotNull())
+        order = F.array_sort(F.concat(F.flatten(found), always_pos))
     else:
         order = always_pos
     candidates = F.transform(order, lambda p: F.element_at(entries, p))

@@ -4,9 +4,8 @@ Lists are tables, used exactly as given (no trimming or case folding). The
 stop list is ordered by ``pos`` and keeps repeats, because its entries are
 applied one after another. The polarity lists are sets.
 
-The lists are small by nature, and they are the only data a job brings to the
-Spark driver: jobs check their size against ``MAX_LIST_ENTRIES`` first and
-fail with a clear error rather than broadcasting an unbounded list.
+The stop list is applied in order inside each row, so every task needs the whole
+of it: it is the one table that a job brings to the Spark driver at any size.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 
 from postflow.workspace import path_exists
 
-# Upper bound on entries of the stop list, which is applied inside each row.
-MAX_LIST_ENTRIES = 100_000
 # Polarity lists up to this size are inlined as hash sets; larger ones are joined.
 MAX_INLINE_ENTRIES = 100_000
 
@@ -27,7 +24,7 @@ LIST_NAMES = ("stop", "positive", "negative")
 
 
 class WordListError(ValueError):
-    """A word list is missing, empty or too large to use."""
+    """A word list is missing or empty."""
 
 
 @dataclass(frozen=True)
@@ -89,9 +86,8 @@ def load_word_list_files(spark: SparkSession, stop: str, positive: str, negative
 def load_word_lists(stop_words: DataFrame | None, polarity_words: DataFrame | None) -> WordLists:
     """Validate the three lists and bring the small ones to the driver.
 
-    One aggregate job counts every list; the stop list (applied in order
-    inside each row) must fit ``MAX_LIST_ENTRIES``, while polarity lists
-    beyond that bound stay distributed and are joined. Raises
+    One aggregate job counts every list; polarity lists beyond
+    ``MAX_INLINE_ENTRIES`` stay distributed and are joined. Raises
     ``WordListError`` naming a list that is missing or empty, so that a batch
     job fails before it writes anything.
     """
@@ -106,10 +102,6 @@ def load_word_lists(stop_words: DataFrame | None, polarity_words: DataFrame | No
     for name in LIST_NAMES:
         if not counts.get(name):
             raise WordListError(f"word list '{name}' is missing or empty")
-    if counts["stop"] > MAX_LIST_ENTRIES:
-        raise WordListError(
-            f"word list 'stop' has {counts['stop']} entries, more than {MAX_LIST_ENTRIES} that may be inlined"
-        )
     inline_polarity = max(counts["positive"], counts["negative"]) <= MAX_INLINE_ENTRIES
     wanted = table if inline_polarity else table.where(F.col("list") == "stop")
     rows = wanted.collect()
@@ -129,11 +121,8 @@ def load_stop_list(stop_words: DataFrame | None) -> tuple[str, ...]:
     rows = (
         stop_words.where(F.col("word").isNotNull())
         .select("pos", "word")
-        .limit(MAX_LIST_ENTRIES + 1)
         .collect()
     )
     if not rows:
         raise WordListError("word list 'stop' is missing or empty")
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise WordListError(f"word list 'stop' has more than {MAX_LIST_ENTRIES} entries, too many to inline")
     return tuple(r["word"] for r in sorted(rows, key=lambda r: r["pos"]))

@@ -141,6 +141,16 @@ def test_narrowed_fold_matches_full_fold(spark, stop_list, values):
     assert got == [plain_fold(v, stop_list) for v in values]
 
 
+def test_a_stop_list_of_any_length_gives_the_plain_fold(spark):
+    stop_list = [f"w{i}" for i in range(150_000)] + ["c."]
+    words = [F.concat(F.lit("w"), F.col("id") * k) for k in range(7, 13)]
+    rows = spark.range(0, 20_000, 10).select(F.concat_ws(" ", F.lit("start"), *words, F.lit("cx end")).alias("text"))
+    listed = set(stop_list)
+    for row in rows.select("text", remove_stop_words_expr(F.col("text"), stop_list).alias("kept")).collect():
+        present = sorted(listed.intersection(row.text.split(" ")), key=lambda w: int(w[1:]))
+        assert row.kept == plain_fold(row.text, [*present, "c."])
+
+
 def test_token_mode_drops_edges(spark):
     got = apply(spark, lambda c: remove_stop_tokens_expr(c, STOP), ["the x the", "x  the y", "the of", ""])
     assert got == ["x", "x  y", "", ""]
