@@ -1,15 +1,15 @@
 """Near-duplicate documents by ProbMinHash signatures over five-word shingles.
 
-A document is the set of its shingles, each of weight 1 however often it occurs,
-so that a line repeated more often in one copy doesn't part it from another.
+A document is the weighted set of its shingles. Weights grow with the logarithm of
+how often a shingle occurs, so that a line repeated more often in one copy doesn't
+part it from another.
 Every shingle sends arrivals to the signature's registers as a Poisson process
 whose rate is its weight; each register keeps the shingle that came first, and a
 shingle stops once its next arrival is too late for every register. Two
 signatures agree in a register with the probability Jaccard similarity of the
-documents.
+documents, which is at least their weighted Jaccard similarity.
 
-Banding finds candidates, and the exact Jaccard similarity of the shingle sets
-decides. Copies are collapsed before, and a bucket of documents is first linked
+Banding finds candidates, and the exact weighted Jaccard similarity decides. Copies are collapsed before, and a bucket of documents is first linked
 through its most central member, so that large groups cost in proportion to
 their size. Members that this leaves unconnected are compared with the rest of
 their bucket, unless shingles that no other document has rule a link out.
@@ -60,6 +60,12 @@ def shingles(text: str | None) -> np.ndarray:
     return rolled
 
 
+def weighted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles and their weights: 1, and one more for each factor of e in their number."""
+    elements, counts = np.unique(found, return_counts=True)
+    return elements, 1 + np.floor(np.log(counts)).astype(np.int64)
+
+
 def signature(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each register the element that arrives first."""
     first, owner = np.full(REGISTERS, np.inf), np.zeros(REGISTERS, np.uint64)
@@ -87,8 +93,7 @@ def _signed(texts: pa.Array) -> pa.Array:
             continue
         order = np.arange(len(found), dtype=np.uint64)
         a, b = (int(_mixed(found ^ _mixed(order + np.uint64(seed))).sum().astype(np.int64)) for seed in (1, 1 << 40))
-        elements = np.unique(found)
-        owner = signature(elements, np.ones(len(elements)))
+        owner = signature(*weighted(found))
         bands = np.arange(BANDS, dtype=np.uint64)
         for row in owner.reshape(BANDS, ROWS).T:
             bands = _mixed(bands * _GOLDEN + row)
@@ -98,8 +103,18 @@ def _signed(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("a", pa.int64()), ("b", pa.int64()), ("bands", longs), ("planes", longs)]))
 
 
+def weighted_set(text: str | None) -> np.ndarray:
+    """A plain set as large as the shingles' weights: one element for each unit of weight.
+
+    The Jaccard similarity of two such sets is the weighted one of the texts.
+    """
+    elements, weights = weighted(shingles(text))
+    unit = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    return np.repeat(elements, weights) + unit.astype(np.uint64) * _GOLDEN
+
+
 def _shingle_sets(texts: pa.Array) -> pa.Array:
-    return pa.array([np.unique(shingles(t.as_py())).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    return pa.array([weighted_set(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
 def _differing(x: str, y: str):
@@ -135,8 +150,9 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)``: each document's class, named by its least id.
 
-    A class is a connected component of documents whose shingle sets have a
-    Jaccard similarity of at least 0.8. Words are compared in lower case without
+    A class is a connected component of documents whose shingles have a weighted
+    Jaccard similarity of at least 0.8; a shingle that occurs n times weighs
+    1 + floor(ln n). Words are compared in lower case without
     punctuation. A null text or one without a word is a class of its own.
     ``doc_id`` is unique and not null; columns but it and ``text`` aren't used.
     """

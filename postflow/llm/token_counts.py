@@ -5,16 +5,17 @@ tokens the text's encoding gains, or loses where a longer piece takes the place
 of several; the sum along a text's path is its token count.
 
 Texts are cut into chunks of fixed length. A chunk's *map* says where it leads
-from any state, and at what count: up to the first place that no piece spans,
-that depends on the entry; behind it, end and count are always the same. Maps
-compose associatively, so a parallel prefix scan (each map joined with the one
-1, 2, 4, ... places before it) gives the count at the end of every chunk.
+from any state, and at what count; each entry is worked out once, when a text
+first enters so. Behind the first place that no piece spans, state and count no
+longer depend on the entry. Maps compose associatively, so a parallel prefix
+scan (each map joined with the one 1, 2, 4, ... places before it) gives the
+count at the end of every chunk, in time proportional to the text.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,12 +26,20 @@ from postflow.llm.pieces import MEMO_STATES, MEMO_WORDS, WORD_CHARS, PieceVocabu
 CHUNK_CHARS = 1 << 14
 
 
-class ChunkMap(NamedTuple):
-    """``head`` runs from the entry state; then, if ``end`` is set, come ``count`` tokens and state ``end``."""
+#: From the state before a chunk to the state behind it and the tokens gained.
+ChunkMap = Callable[[int], tuple[int, int]]
 
-    head: str
-    end: int | None = None
-    count: int = 0
+
+def compose(first: ChunkMap, second: ChunkMap) -> ChunkMap:
+    """The map of two neighbouring stretches of text."""
+
+    @cache
+    def both(entry: int) -> tuple[int, int]:
+        middle, gained = first(entry)
+        end, more = second(middle)
+        return end, gained + more
+
+    return both
 
 
 class TokenCounter:
@@ -61,16 +70,10 @@ class TokenCounter:
     def chunk_map(self, chunk: str) -> ChunkMap:
         head, *rest = self.vocabulary.cut(chunk)
         if not rest:
-            return ChunkMap(head)
+            return cache(lambda entry: self.run(head, entry))
         end, last = self.run(rest.pop())
-        return ChunkMap(head, end, sum(map(self._word, rest)) + last)
-
-    def compose(self, first: ChunkMap, second: ChunkMap) -> ChunkMap:
-        """The map of two neighbouring chunks."""
-        if first.end is None:
-            return ChunkMap(first.head + second.head, second.end, second.count)
-        end, count = self.run(second.head, first.end)
-        return ChunkMap(first.head, end if second.end is None else second.end, first.count + count + second.count)
+        behind = sum(map(self._word, rest)) + last
+        return cache(lambda entry: (end, self.run(head, entry)[1] + behind))
 
     def counts(self, text: str | None) -> list[int]:
         """Tokens of the text up to the end of each chunk; the last is its token count."""
@@ -80,9 +83,9 @@ class TokenCounter:
         maps = [self.chunk_map(normal[at : at + CHUNK_CHARS]) for at in range(0, len(normal), CHUNK_CHARS)]
         step = 1
         while step < len(maps):
-            maps = maps[:step] + [self.compose(maps[k - step], maps[k]) for k in range(step, len(maps))]
+            maps = maps[:step] + [compose(maps[k - step], maps[k]) for k in range(step, len(maps))]
             step *= 2
-        return [self.run(m.head)[1] + m.count for m in maps]
+        return [m(0)[1] for m in maps]
 
 
 @lru_cache(maxsize=2)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -24,7 +26,11 @@ def test_classes_equal_exhaustive_comparison(spark):
             words[draw.randrange(120)] = "changed"
             texts.append(" ".join(words))
     texts += [texts[0], texts[0].upper(), None, "", "...", "one", "One!", "two words"]
-    sets = [set(near_dedup.shingles(t).tolist()) for t in texts]
+    texts += [f"{texts[20]} {texts[30][:80]}" + f" {texts[40][:60]}" * n for n in (1, 2, 3, 8, 30)]
+    sets = []
+    for text in texts:
+        counts = Counter(near_dedup.shingles(text).tolist())
+        sets.append({(shingle, k) for shingle, n in counts.items() for k in range(1 + int(math.log(n)))})
     classes = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):

@@ -41,6 +41,16 @@ def test_chunk_maps_compose_in_any_order(model, monkeypatch):
         assert (counter.counts(text) or [0])[-1] == len(counter.vocabulary.processor.encode(text))
 
 
+def test_each_character_of_a_text_without_spaces_is_read_once(model, monkeypatch):
+    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 100)
+    counter, read = token_counts.TokenCounter(model), []
+    run = counter.run
+    monkeypatch.setattr(counter, "run", lambda text, state=0: read.append(len(text)) or run(text, state))
+    text = "".join(w.replace(" ", "") for w in made_up(300))
+    assert counter.counts(text)[-1] == len(counter.vocabulary.processor.encode(text))
+    assert sum(read) <= 2 * len(text)
+
+
 def test_pieces_are_given_out_before_a_long_segment_ends(model):
     vocabulary = codec.PieceVocabulary(model)
     parts = list(codec.committed(vocabulary, "abc" * 2000))
