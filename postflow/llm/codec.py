@@ -23,8 +23,8 @@ from postflow.llm.pieces import MEMO_STATES, SPACE, WORD_CHARS, PieceVocabulary
 #: Remembered words are dropped beyond MEMO_BYTES, taking WORD_BYTES for what Python
 #: needs for each beside its text and ids; pairs of pieces beyond MEMO_PAIRS.
 MEMO_BYTES, WORD_BYTES, MEMO_PAIRS = 64 << 20, 220, 1 << 20
-#: Characters of text, and new words, that are worked on together.
-TOGETHER_CHARS, WORDS_TOGETHER = 1 << 20, 1 << 12
+#: Bytes of that memory for each character of the texts worked on together, and new words searched at once.
+BYTES_PER_CHAR, WORDS_TOGETHER = 64, 1 << 12
 
 
 def committed(vocabulary: PieceVocabulary, text: str) -> Iterator[list[str]]:
@@ -142,8 +142,9 @@ class WordSearch:
 class Codec:
     """Encodes texts to packed 32-bit ids and back."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, memo_bytes: int = MEMO_BYTES):
         self.vocabulary = PieceVocabulary(model)
+        self._memo_bytes = memo_bytes
         self._search = WordSearch(self.vocabulary)
         self._words: dict[str, bytes] = {}
         self._held = 0
@@ -170,10 +171,10 @@ class Codec:
         texts, more, known = iter(texts), True, self._words
         while more:
             cut, size = [], 0
-            while size < TOGETHER_CHARS and (more := (text := next(texts, self)) is not self):
+            while size < self._memo_bytes // BYTES_PER_CHAR and (more := (text := next(texts, self)) is not self):
                 cut.append(self.vocabulary.cut(self.vocabulary.normalize(text)))
                 size += len(text or "")
-            if self._held >= MEMO_BYTES:
+            if self._held >= self._memo_bytes:
                 known.clear()
                 self._held = 0
             new = set().union(*cut).difference(known)
@@ -194,9 +195,9 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(model: bytes) -> Codec:
+def codec(model: bytes, memo_bytes: int = MEMO_BYTES) -> Codec:
     """One codec per worker and model, so that remembered words outlive a batch."""
-    return Codec(model)
+    return Codec(model, memo_bytes)
 
 
 def _lists(packed: Iterable[bytes]) -> pa.Array:
@@ -208,12 +209,13 @@ def _lists(packed: Iterable[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
 
-def encode(text: Column, model: bytes) -> Column:
+def encode(text: Column, model: bytes, memo_bytes: int = MEMO_BYTES) -> Column:
     """The ids the SentencePiece library gives for a byte-pair ``model``, without added tokens.
 
-    Null and empty texts have no ids: an empty array.
+    Null and empty texts have no ids: an empty array. Each Python worker remembers
+    words up to ``memo_bytes``; less saves memory and takes more time.
     """
-    return F.arrow_udf(lambda texts: _lists(codec(model).encode_all(t.as_py() for t in texts)), "array<int>")(text)
+    return F.arrow_udf(lambda texts: _lists(codec(model, memo_bytes).encode_all(t.as_py() for t in texts)), "array<int>")(text)
 
 
 def round_trip(text: Column, model: bytes) -> Column:

@@ -34,6 +34,11 @@ def test_ids_counts_and_text_equal_the_library(model):
         assert coder.decode(next(coder.encode_all([text]))) == text
 
 
+def test_little_memory_gives_the_same_ids(model):
+    texts = ODD + made_up(300)
+    assert list(codec.Codec(model, 1 << 12).encode_all(texts)) == list(codec.Codec(model).encode_all(texts))
+
+
 def test_chunk_maps_compose_in_any_order(model, monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNK_CHARS", 7)
     counter = token_counts.TokenCounter(model)
