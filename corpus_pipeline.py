@@ -14,6 +14,9 @@ from postflow.llm import codec, compression_quality, mixing, near_dedup, queries
 from postflow.sources.tables import read_table
 from postflow.workspace import fresh_dir
 
+#: Bytes of words that a Python worker remembers; it stays alive, with them, for later stages.
+ENCODING_MEMO = 16 << 20
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose compression score marks them as good."""
@@ -42,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their SentencePiece ids."""
-    encoded = docs.withColumn("ids", codec.encode(F.col("text"), queries.piece_model()))
+    encoded = docs.withColumn("ids", codec.encode(F.col("text"), queries.piece_model(), ENCODING_MEMO))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
