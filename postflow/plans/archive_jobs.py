@@ -71,7 +71,8 @@ def archive_topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lone = decode_messages(lone)
     lone = lone.withColumn("id", F.when(F.col("reject_reason").isNull(), F.col("id")))
     posts = decode_messages(rows).where("reject_reason is null").groupBy("id").agg(F.max("topic").alias("in_topic"), F.max("archive").alias("in_archive"))
-    joined = lone.select("value", "topic", "archive", "id").join(posts.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
+    # There are about as many posts as lines: too many to send to every machine, however small the files are.
+    joined = lone.select("value", "topic", "archive", "id").join(posts.withColumnRenamed("id", "_id").hint("merge"), F.col("id") == F.col("_id"), "left")
     other = F.when(F.col("topic") > 0, F.col("in_archive")).otherwise(F.col("in_topic"))
     return joined.select(
         "value", F.when(F.col("topic") > 0, "topic").otherwise("archive").alias("side"), (F.col("topic") + F.col("archive")).alias("n_rows"),
