@@ -4,8 +4,9 @@ Vectors of one direction are collapsed first. Shards of bounded size are built i
 hierarchical graphs: every vector is on the ground layer, one in sixteen also on
 the layer above, and so on. A layer's links are a flat array with a fixed number
 of places for each node. Searches go down the layers with a set of best nodes
-found so far, for a block of queries at once. Results of all shards are merged,
-and scores computed exactly.
+found so far, for a block of queries at once. A shard meets a large part of the
+queries in one group, block by block, so that it is seldom sent more than once.
+Results of all shards are merged, and scores computed exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from postflow.workspace import reliable_checkpoint
 SHARD_VECTORS = 4096
 #: Decimals to which vectors of one direction agree, relative to their largest component.
 DECIMALS = 10
-QUERY_BLOCK = 1024
+#: Queries searched at once, and queries that a shard meets in one group.
+QUERY_BLOCK, QUERY_PART = 1024, 1 << 15
 #: Nearest nodes considered for a node's links, links that it keeps itself, places for these and links back.
 CONSIDERED, OWN_LINKS, LINKS = 48, 16, 32
 #: One in so many nodes is also on the next layer.
@@ -29,6 +31,7 @@ THINNING = 16
 BREADTH = 96
 
 _INDEX = "shard int, dim int, keys array<bigint>, vectors array<double>, nodes array<int>, starts array<int>, links array<int>"
+_FOUND = pa.schema([("asked", pa.int64()), ("key", pa.int64()), ("score", pa.float64())])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -129,19 +132,26 @@ def _build_shard(key: tuple, rows: pa.Table) -> pa.Table:
 
 
 def _search_shard(k: int):
-    def searched(key: tuple, rows: pa.Table) -> pa.Table:
-        dim, row = key[1].as_py(), {name: rows[name][0].values.to_numpy(zero_copy_only=False) for name in ("keys", "vectors", "nodes", "starts", "links", "asked", "asked_v")}
-        vectors, queries = row["vectors"].reshape(-1, dim), row["asked_v"].reshape(-1, dim)
-        found = search(_unit(vectors), _unit(queries), row["nodes"], row["starts"], row["links"].reshape(-1, LINKS))[:, : k + 8]
-        query, place = np.nonzero(found >= 0)
-        node = found[query, place]
-        a, b = queries[query], vectors[node]
-        a, b = a / np.abs(a).max(axis=1, keepdims=True), b / np.abs(b).max(axis=1, keepdims=True)
-        score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
-        order = np.lexsort((row["keys"][node], -score, query))
-        query, node, score = query[order], node[order], score[order]
-        fits = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return pa.table({"asked": row["asked"][query[fits]], "key": row["keys"][node[fits]], "score": score[fits]})
+    def searched(key: tuple, shards: pa.Table, asking: pa.Table) -> pa.Table:
+        blocks = []
+        if shards.num_rows and asking.num_rows:
+            dim, row = key[1].as_py(), {name: shards[name][0].values.to_numpy(zero_copy_only=False) for name in ("keys", "vectors", "nodes", "starts", "links")}
+            vectors, links = row["vectors"].reshape(-1, dim), row["links"].reshape(-1, LINKS)
+            unit = _unit(vectors)
+            for start in range(0, asking.num_rows, QUERY_BLOCK):
+                block = asking.slice(start, QUERY_BLOCK)
+                asked, queries = block["asked"].to_numpy(), _matrix(block["v"], dim)
+                found = search(unit, _unit(queries), row["nodes"], row["starts"], links)[:, : k + 8]
+                query, place = np.nonzero(found >= 0)
+                node = found[query, place]
+                a, b = queries[query], vectors[node]
+                a, b = a / np.abs(a).max(axis=1, keepdims=True), b / np.abs(b).max(axis=1, keepdims=True)
+                score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+                order = np.lexsort((row["keys"][node], -score, query))
+                query, node, score = query[order], node[order], score[order]
+                fits = np.arange(len(query)) - np.searchsorted(query, query) < k
+                blocks.append(pa.table([asked[query[fits]], row["keys"][node[fits]], score[fits]], _FOUND))
+        return pa.concat_tables([_FOUND.empty_table(), *blocks])
 
     return searched
 
@@ -170,12 +180,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     asking = reliable_checkpoint(rows.where("asks").select("vec_id", "direction").join(equal, "direction").select("vec_id", "key"))
     asked = equal.join(asking.select("key").distinct(), "key", "left_semi")
-    n_blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    blocks = asked.groupBy("dim", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")).agg(F.collect_list(F.struct("key", "v")).alias("q"))
-    blocks = blocks.select("dim", "block", F.col("q.key").alias("asked"), F.flatten("q.v").alias("asked_v"), F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"))
-    # Every block of queries meets every shard once.
-    met = index.join(blocks, ["shard", "dim"])
-    found = met.groupBy("shard", "dim", "block").applyInArrow(_search_shard(k + 1), "asked bigint, key bigint, score double")
+    n_parts = -(-asked.count() // QUERY_PART) or 1
+    # Every query meets every shard: these copies outgrow any one machine, so both sides are dealt out by shard.
+    copies = asked.select(
+        F.col("key").alias("asked"), "v", "dim", F.pmod(F.xxhash64("key"), F.lit(n_parts)).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
+    )
+    shards = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+    group = ("shard", "dim", "part")
+    found = shards.groupBy(*group).cogroup(copies.groupBy(*group)).applyInArrow(_search_shard(k + 1), "asked bigint, key bigint, score double")
 
     order = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     each = found.join(equal.select("key", "ids"), "key").select("asked", "score", F.explode("ids").alias("vec_id"))

@@ -121,3 +121,19 @@ def test_recall_over_several_shards(spark, monkeypatch):
     near[np.arange(30), np.arange(30) * 50] = -2
     want = {(50 * q, int(v)) for q, row in enumerate(near) for v in np.argsort(-row)[:5]}
     assert len(found & want) >= 0.9 * len(want)
+
+
+def test_queries_in_several_parts_meet_every_shard_without_a_join_of_copies(spark, monkeypatch):
+    for name, value in (("SHARD_VECTORS", 100), ("QUERY_PART", 40), ("QUERY_BLOCK", 16)):
+        monkeypatch.setattr(nearest_neighbours, name, value)
+    points = np.random.default_rng(7).normal(size=(400, 6))
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    near = nearest_neighbours.nearest(vectors, F.col("vec_id") % 4 == 0)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Join" in line and "shard" in line]
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    scores = unit[::4] @ unit.T
+    scores[np.arange(100), np.arange(100) * 4] = -2
+    want = {(4 * q, int(v)) for q, row in enumerate(scores) for v in np.argsort(-row)[:5]}
+    found = {(r.query_id, r.vec_id) for r in near.collect()}
+    assert len(found) == 500 and len(found & want) >= 0.9 * len(want)
