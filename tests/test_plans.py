@@ -85,7 +85,7 @@ def test_language_detection_moves_no_rows(spark, query):
     assert "Exchange" not in executed(query(spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("query", [archive_jobs.archive_topic_coverage], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [text_reports.near_duplicate_texts, archive_jobs.archive_topic_coverage], ids=lambda q: q.__name__)
 def test_tables_of_all_posts_are_not_sent_to_every_machine(spark, query):
     plan = executed(query(spark, data_dir("sf0.001")))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
